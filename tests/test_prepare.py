@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from aidlens.plans import aggregates, prepare
+from aidlens.plans import aggregates, checks, panels, prepare, sectors
 from aidlens.plans import reference_sql as R
 from tests.compare import assert_matches_sql
 
@@ -38,3 +38,31 @@ def test_job_matches_reference_sql(spark, small_dir, job, sql):
 @pytest.mark.parametrize("job,sql", CASES, ids=[job.__name__ for job, _ in CASES])
 def test_job_matches_reference_sql_on_odd_rows(spark, odd_dir, job, sql):
     assert_matches_sql(job(spark, odd_dir), odd_dir, sql)
+
+
+MORE_CASES = [
+    (panels.lagged_panel, R.LAGGED_PANEL_SQL),
+    (panels.calendar_lag_panel, R.CALENDAR_LAG_PANEL_SQL),
+    (sectors.sector_classified, R.SECTOR_CLASSIFIED_SQL),
+    (sectors.china_sector_year, R.CHINA_SECTOR_YEAR_SQL),
+    (sectors.us_sector_year, R.US_SECTOR_YEAR_SQL),
+    (sectors.sector_year_comparison, R.SECTOR_YEAR_COMPARISON_SQL),
+    (sectors.sector_totals, R.SECTOR_TOTALS_SQL),
+    (sectors.sector_share, R.SECTOR_SHARE_SQL),
+    (sectors.sector_mapping_coverage, R.SECTOR_MAPPING_COVERAGE_SQL),
+    (checks.unmatched_recipients, R.UNMATCHED_RECIPIENTS_SQL),
+    (checks.raw_input_validation, R.RAW_INPUT_VALIDATION_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", MORE_CASES, ids=[job.__name__ for job, _ in MORE_CASES])
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_panel_sector_and_check_jobs(spark, request, folder, job, sql):
+    data_dir = request.getfixturevalue(folder)
+    assert_matches_sql(job(spark, data_dir), data_dir, sql)
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_sort_panel_order(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    assert_matches_sql(panels.sort_panel(spark, data_dir), data_dir, R.SORT_PANEL_SQL, ordered=True)
