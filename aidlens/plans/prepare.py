@@ -11,6 +11,7 @@ task. Only the jobs that must return every merged row build that product; the ag
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,7 @@ from aidlens import study
 from aidlens.functions import columns as C
 from aidlens.operators.joins import left_join, salted_fanout_join
 from aidlens.operators.reshape import unpivot_columns, year_columns
-from aidlens.session import shared_path
+from aidlens.session import cut_lineage, shared_path
 from aidlens.sources.raw import read_raw
 
 KEYS = ("recipient", "year")
@@ -183,9 +184,13 @@ def control_duplicates_of(controls: DataFrame) -> DataFrame:
 # Cleaned inputs of one data folder
 
 
-@dataclass(frozen=True)
+@dataclass
 class StudyInputs:
-    """The cleaned inputs of the study, each a lazy DataFrame."""
+    """The cleaned inputs of the study, each a lazy DataFrame.
+
+    The control panel, small (countries times years) and reused by every merge and collapse, is checkpointed to the
+    shared folder on first use, which keeps its seven-join lineage out of the later plans.
+    """
 
     china: DataFrame
     us_flows: DataFrame
@@ -194,9 +199,9 @@ class StudyInputs:
     development: DataFrame
     freedom: DataFrame
 
-    @property
+    @cached_property
     def controls(self) -> DataFrame:
-        return control_panel_of(self.governance, self.development, self.freedom)
+        return cut_lineage(control_panel_of(self.governance, self.development, self.freedom))
 
 
 def load_inputs(spark: SparkSession, data_dir: str) -> StudyInputs:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -54,6 +54,25 @@ def shared_dir(spark: SparkSession) -> str:
     return path
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Point Spark's reliable checkpoints at :func:`shared_dir` if nothing else has; returns that folder."""
+    path = shared_dir(spark)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(path + "/rdd-checkpoints")
+    return path
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` as a reliable checkpoint in the shared folder and return a DataFrame reading it.
+
+    Used for small tables that several later steps reuse (control panel, model panels, fitted coefficients): they
+    are computed once, later plans stay short, and a lost executor re-reads the files instead of recomputing the
+    lineage.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def shared_path(spark: SparkSession, *parts: str) -> str:
     """A path under :func:`shared_dir`."""
     return "/".join([shared_dir(spark), *parts])

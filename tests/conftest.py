@@ -43,3 +43,8 @@ def small_dir() -> str:
 def odd_dir() -> str:
     return os.path.join(os.path.dirname(data_root().rstrip("/")), "odd") if not os.path.isdir(
         os.path.join(data_root(), "odd")) else os.path.join(data_root(), "odd")
+
+
+@pytest.fixture(scope="session")
+def mid_dir() -> str:
+    return os.path.join(data_root(), "sf0.01")
