@@ -34,12 +34,8 @@ def _prime(c: str) -> Column:
     return F.greatest(F.coalesce(F.col(c), F.lit(0)), F.lit(1)).cast("double")
 
 
-def control_totals(controls: DataFrame) -> DataFrame:
-    """Per recipient-year: control rows ``m``, and each control's sum and non-null count."""
-    aggs = [F.count(F.lit(1)).alias("n_m")]
-    for x in study.CONTROLS:
-        aggs += [F.sum(x).alias(f"{x}__sum"), F.count(x).alias(f"{x}__n")]
-    return controls.groupBy(*_KEYS).agg(*aggs)
+def _sum_keys(df: DataFrame, count: str, total: str) -> DataFrame:
+    return df.groupBy(*_KEYS).agg(F.sum(count).alias(count), F.sum(total).alias(total))
 
 
 def key_factors(
@@ -50,15 +46,14 @@ def key_factors(
     """One row per recipient-year of the (filtered) analysis-table rows, with the row count, the summed aid of both
     donors and each control's sum and count over those rows.
 
-    ``china_filter`` restricts the project rows; ``us_type`` keeps only flow rows of that measure, and then a key
-    without such a row has no analysis rows. Without ``us_type`` every flow row counts and a key without any keeps
-    its single row of nulls.
+    ``china_filter`` restricts the project rows (it may use ``chinaclass`` and ``chinatype``); ``us_type`` keeps only
+    flow rows of that measure, and then a key without such a row has no analysis rows. Without ``us_type`` every
+    flow row counts and a key without any keeps its single row of nulls.
     """
-    china = inputs.china if china_filter is None else inputs.china.where(china_filter)
-    flows = inputs.us_flows if us_type is None else inputs.us_flows.where(F.col("ustype") == us_type)
-    china_keys = china.groupBy(*_KEYS).agg(F.count(F.lit(1)).alias("n_c"), F.sum("chinaaid").alias("sum_c"))
-    flow_keys = flows.groupBy(*_KEYS).agg(F.count(F.lit(1)).alias("n_u"), F.sum("usaid").alias("sum_u"))
-    sector_keys = inputs.us_sectors.groupBy(*_KEYS).agg(F.count(F.lit(1)).alias("n_s"))
+    china = inputs.china_keys if china_filter is None else inputs.china_keys.where(china_filter)
+    flows = inputs.flow_keys if us_type is None else inputs.flow_keys.where(F.col("ustype") == us_type)
+    china_keys = _sum_keys(china, "n_c", "sum_c")
+    flow_keys = _sum_keys(flows, "n_u", "sum_u")
 
     if us_type is None:
         joined = left_join(china_keys, flow_keys, _KEYS, null_safe=_KEYS)
@@ -68,8 +63,8 @@ def key_factors(
         cond = (china_keys["recipient"] == renamed["_f_recipient"]) & china_keys["year"].eqNullSafe(renamed["_f_year"])
         joined = china_keys.join(renamed, cond, "inner").drop("_f_recipient", "_f_year")
         u = F.col("n_u").cast("double")
-    joined = left_join(joined, sector_keys, _KEYS, null_safe=_KEYS)
-    joined = left_join(joined, control_totals(inputs.controls), _KEYS, null_safe=_KEYS)
+    joined = left_join(joined, inputs.sector_keys, _KEYS, null_safe=_KEYS)
+    joined = left_join(joined, inputs.control_keys, _KEYS, null_safe=_KEYS)
 
     c = F.col("n_c").cast("double")
     s, m = _prime("n_s"), _prime("n_m")
@@ -137,13 +132,13 @@ def total_flow_panel_of(inputs: StudyInputs) -> DataFrame:
 def recipient_totals_once_of(inputs: StudyInputs) -> DataFrame:
     """Per recipient totals counting each source row once: recipient-years having both project rows and total
     official flow rows, their project and flow amounts summed once, controls averaged over their control rows."""
-    china_keys = inputs.china.groupBy(*_KEYS).agg(F.sum("chinaaid").alias("sum_c"))
-    flows = inputs.us_flows.where(F.col("ustype") == study.US_TOTAL)
-    flow_keys = flows.groupBy(*_KEYS).agg(F.sum("usaid").alias("sum_u"))
+    china_keys = inputs.china_keys.groupBy(*_KEYS).agg(F.sum("sum_c").alias("sum_c"))
+    flows = inputs.flow_keys.where(F.col("ustype") == study.US_TOTAL)
+    flow_keys = flows.groupBy(*_KEYS).agg(F.sum("sum_u").alias("sum_u"))
     renamed = flow_keys.withColumnsRenamed({k: f"_f_{k}" for k in _KEYS})
     cond = (china_keys["recipient"] == renamed["_f_recipient"]) & china_keys["year"].eqNullSafe(renamed["_f_year"])
     keys = china_keys.join(renamed, cond, "inner").drop("_f_recipient", "_f_year")
-    keys = left_join(keys, control_totals(inputs.controls), _KEYS, null_safe=_KEYS)
+    keys = left_join(keys, inputs.control_keys, _KEYS, null_safe=_KEYS)
     aggs = [C.coalesce_zero(F.sum("sum_u")).alias("usaid"), C.coalesce_zero(F.sum("sum_c")).alias("chinaaid")]
     aggs += [F.try_divide(F.sum(f"{x}__sum"), F.sum(f"{x}__n")).alias(x) for x in study.CONTROLS]
     out = keys.groupBy("recipient").agg(*aggs)
@@ -165,15 +160,15 @@ def oda_by_year_long_of(oda_by_year: DataFrame) -> DataFrame:
 
 def merge_fanout_profile_of(inputs: StudyInputs) -> DataFrame:
     """Per recipient-year of the project records: the three input row counts and the merged rows they yield."""
-    china_keys = inputs.china.groupBy(*_KEYS).agg(F.count(F.lit(1)).alias("c"))
-    flow_keys = inputs.us_flows.groupBy(*_KEYS).agg(F.count(F.lit(1)).alias("u"))
-    sector_keys = inputs.us_sectors.groupBy(*_KEYS).agg(F.count(F.lit(1)).alias("s"))
-    out = left_join(left_join(china_keys, flow_keys, _KEYS, _KEYS), sector_keys, _KEYS, _KEYS)
-    u = F.coalesce(F.col("u"), F.lit(0)).cast("long")
-    s = F.coalesce(F.col("s"), F.lit(0)).cast("long")
+    china_keys = inputs.china_keys.groupBy(*_KEYS).agg(F.sum("n_c").alias("n_c"))
+    flow_keys = inputs.flow_keys.groupBy(*_KEYS).agg(F.sum("n_u").alias("n_u"))
+    out = left_join(left_join(china_keys, flow_keys, _KEYS, _KEYS), inputs.sector_keys, _KEYS, _KEYS)
+    u = F.coalesce(F.col("n_u"), F.lit(0)).cast("long")
+    s = F.coalesce(F.col("n_s"), F.lit(0)).cast("long")
+    c = F.col("n_c").cast("long")
     return out.select(
-        *_KEYS, F.col("c").cast("long").alias("c"), u.alias("u"), s.alias("s"),
-        (F.col("c") * F.greatest(u, F.lit(1)) * F.greatest(s, F.lit(1))).cast("long").alias("merged_rows"),
+        *_KEYS, c.alias("c"), u.alias("u"), s.alias("s"),
+        (c * F.greatest(u, F.lit(1)) * F.greatest(s, F.lit(1))).alias("merged_rows"),
     )
 
 

@@ -189,7 +189,9 @@ class StudyInputs:
     """The cleaned inputs of the study, each a lazy DataFrame.
 
     The control panel, small (countries times years) and reused by every merge and collapse, is checkpointed to the
-    shared folder on first use, which keeps its seven-join lineage out of the later plans.
+    shared folder on first use, which keeps its seven-join lineage out of the later plans. So are the per-key
+    summaries below: each raw fact table is reduced to one row per recipient-year (and class) in a single pass with
+    map-side partial aggregation, and every panel, cross-section and sector total is derived from those small tables.
     """
 
     china: DataFrame
@@ -203,6 +205,35 @@ class StudyInputs:
     def controls(self) -> DataFrame:
         return cut_lineage(control_panel_of(self.governance, self.development, self.freedom))
 
+    @cached_property
+    def china_keys(self) -> DataFrame:
+        """Per recipient-year, China class and type: project rows ``n_c`` and summed amount ``sum_c``."""
+        return cut_lineage(
+            self.china.groupBy(*KEYS, "chinaclass", "chinatype").agg(
+                F.count(F.lit(1)).alias("n_c"), F.sum("chinaaid").alias("sum_c")
+            )
+        )
+
+    @cached_property
+    def flow_keys(self) -> DataFrame:
+        """Per recipient-year and flow measure: flow rows ``n_u`` and summed amount ``sum_u``."""
+        return cut_lineage(
+            self.us_flows.groupBy(*KEYS, "ustype").agg(F.count(F.lit(1)).alias("n_u"), F.sum("usaid").alias("sum_u"))
+        )
+
+    @cached_property
+    def sector_keys(self) -> DataFrame:
+        """Per recipient-year: sector rows ``n_s``."""
+        return cut_lineage(self.us_sectors.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("n_s")))
+
+    @cached_property
+    def control_keys(self) -> DataFrame:
+        """Per recipient-year: control rows ``n_m`` and each control's sum and non-null count."""
+        aggs = [F.count(F.lit(1)).alias("n_m")]
+        for x in study.CONTROLS:
+            aggs += [F.sum(x).alias(f"{x}__sum"), F.count(x).alias(f"{x}__n")]
+        return cut_lineage(self.controls.groupBy(*KEYS).agg(*aggs))
+
 
 def load_inputs(spark: SparkSession, data_dir: str) -> StudyInputs:
     """Read and clean the six raw tables of ``data_dir``."""
