@@ -280,12 +280,15 @@ def analysis_table_path(spark: SparkSession) -> str:
 
 
 def write_analysis_table(spark: SparkSession, data_dir: str, path: str | None = None) -> str:
-    """Run the whole preparation job on ``data_dir``: write the analysis table (replacing earlier output) and the
-    recipient-years with more than one control row beside it. Returns the table's path."""
+    """Run the whole preparation job on ``data_dir``: write the analysis table and the recipient-years with more than
+    one control row beside it. Without ``path`` the table goes to its configured location, replacing earlier output,
+    so a rerun after a stop gives the same table rather than a doubled one. Returns the table's path."""
     target = path or analysis_table_path(spark)
+    # The configured location is the library's own and is replaced; a caller's path must not exist yet.
+    mode = "overwrite" if path is None else "errorifexists"
     inputs = load_inputs(spark, data_dir)
-    control_duplicates_of(inputs.controls).write.mode("overwrite").parquet(target + "_control_duplicates")
-    analysis_table_of(inputs).write.mode("overwrite").parquet(target)
+    control_duplicates_of(inputs.controls).write.mode(mode).parquet(target + "_control_duplicates")
+    analysis_table_of(inputs).write.mode(mode).parquet(target)
     return target
 
 
