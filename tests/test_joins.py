@@ -6,7 +6,7 @@ from aidlens.operators.joins import left_join, salted_fanout_join
 
 
 def _rows(df):
-    return sorted(tuple(r) for r in df.collect())
+    return sorted((tuple(r) for r in df.collect()), key=lambda r: tuple((v is None, str(v)) for v in r))
 
 
 def test_salted_join_equals_chained_left_joins(spark):
