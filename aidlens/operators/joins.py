@@ -5,21 +5,34 @@ so one recipient-year with ``c`` base rows and ``u``, ``s`` side rows yields ``c
 sends all of a key's rows to one task, and a single hot key would then produce a third of the output in one task. The
 salted join splits each key's base rows over as many buckets as its output size needs and replicates that key's side
 rows into each bucket. Bucket counts come from a per-key count (a partial aggregation, so a hot key costs nothing
-extra to count), and all joins of the chain share the same ``(keys, salt)`` partitioning, so the growing product is
-never shuffled again.
+extra to count), computed once and checkpointed.
+
+The inputs of the join are small next to its output, so adaptive execution, sizing partitions by their input, would
+merge every bucket into a handful of tasks and undo the salting. The join therefore fixes its own partition count
+from the known output size (``ceil(total rows / rows_per_task)``) and hash-partitions every input on one bucket
+column, ``(keys, salt)`` as a struct: all joins of the chain share that partitioning, adaptive execution leaves an
+explicit count alone, and the growing product is never shuffled again.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from aidlens.session import cut_lineage
 
 SALT = "_salt"
+CELL = "_cell"
 _BUCKETS = "_buckets"
 
+# Largest per-key bucket table that is broadcast (one key, one int per row: a few tens of MB at most).
+BROADCAST_MAX_KEYS = 500_000
+
 
 def _key_condition(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]],
                    null_safe: Sequence[str]) -> Column:
@@ -55,31 +68,55 @@ def salted_fanout_join(
 
     A key with ``c`` base rows and ``n_i`` rows in side ``i`` yields ``c * prod(max(n_i, 1))`` rows. Keys whose
     output exceeds ``rows_per_task`` are split into up to ``c`` buckets by a hash of the base row; bucket choice is a
-    function of the row's values, so a recomputed task after a lost executor assigns the same buckets.
+    function of the row's values, so a recomputed task after a lost executor assigns the same buckets. The result
+    has ``ceil(total rows / rows_per_task)`` partitions.
     """
+    strict = [k for k in keys if k not in null_safe]
     counts = key_counts(base, keys, "_n0")
     side_counts = [key_counts(side, keys, f"_n{i + 1}") for i, side in enumerate(sides)]
     stats = reduce(lambda acc, sc: left_join(acc, sc, keys, null_safe), side_counts, counts)
     product = reduce(lambda acc, i: acc * F.greatest(F.coalesce(F.col(f"_n{i + 1}"), F.lit(1)), F.lit(1)),
                      range(len(sides)), F.col("_n0").cast("double"))
     buckets = F.greatest(F.lit(1), F.least(F.col("_n0"), F.ceil(product / F.lit(float(rows_per_task))))).cast("int")
-    stats = stats.select(*keys, buckets.alias(_BUCKETS))
+    # One row per key: tiny next to the inputs, and reused by the base and every side, so it is computed once.
+    stats = cut_lineage(stats.select(*keys, buckets.alias(_BUCKETS), product.alias("_rows")))
+    summary = stats.agg(F.count(F.lit(1)).alias("keys"), F.sum("_rows").alias("rows")).first()
+    partitions = max(1, math.ceil((summary["rows"] or 0.0) / rows_per_task))
+    stats = stats.drop("_rows")
+    # Every base and side row needs its key's bucket count: ship the per-key table to each task when its row count
+    # is proven small, otherwise join it by shuffle like any other table.
+    if summary["keys"] <= BROADCAST_MAX_KEYS:
+        stats = F.broadcast(stats)
+
+    # Struct equality treats null fields as equal, which gives the null-safe match of the keys. Both sides carry
+    # exactly this type, so the join compares the partitioning columns themselves and adds no exchange.
+    cell_type = T.StructType([T.StructField(k, base.schema[k].dataType, True) for k in keys]
+                             + [T.StructField(SALT, T.IntegerType(), True)])
+
+    def cell(salt: Column) -> Column:
+        return F.struct(*[F.col(k) for k in keys], salt.alias(SALT)).cast(cell_type)
 
     base_cols = base.columns
-    salted = left_join(base, stats, keys, null_safe).withColumn(
-        SALT, F.pmod(F.xxhash64(*[F.col(c) for c in base_cols]), F.col(_BUCKETS)).cast("int")
-    ).drop(_BUCKETS)
-
-    out = salted
-    all_keys = [*keys, SALT]
-    for side in sides:
-        renamed_stats = stats.withColumnsRenamed({k: f"_s_{k}" for k in keys})
-        cond = _key_condition(side, renamed_stats, [(k, f"_s_{k}") for k in keys], null_safe)
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in base_cols]), F.col(_BUCKETS)).cast("int")
+    out = (
+        left_join(base, stats, keys, null_safe)
+        .withColumn(CELL, cell(salt))
+        .drop(_BUCKETS)
+        .repartition(partitions, CELL)
+    )
+    renamed_stats = stats.withColumnsRenamed({k: f"_s_{k}" for k in keys})
+    for i, side in enumerate(sides):
+        if strict:
+            side = side.where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in strict]))
+        side_cell = f"{CELL}{i}"
+        cond = _key_condition(side, renamed_stats, [(k, f"_s_{k}") for k in keys], keys)
         replicated = (
             side.join(renamed_stats, cond, "inner")
             .drop(*[f"_s_{k}" for k in keys])
             .withColumn(SALT, F.explode(F.sequence(F.lit(0), F.col(_BUCKETS) - 1)))
-            .drop(_BUCKETS)
+            .withColumn(side_cell, cell(F.col(SALT)))
+            .drop(*keys, SALT, _BUCKETS)
+            .repartition(partitions, side_cell)
         )
-        out = left_join(out, replicated, all_keys, null_safe)
-    return out.drop(SALT)
+        out = out.join(replicated, out[CELL] == replicated[side_cell], "left").drop(side_cell)
+    return out.drop(CELL)
