@@ -244,12 +244,3 @@ RAW_INPUT_VALIDATION_SQL = " UNION ALL ".join(
         "FROM freedom_scores"
     ]
 )
-
-CHINA_RECORD_UPSERT_SQL = (
-    "SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY record_id ORDER BY recorded_at DESC) "
-    "AS rn FROM china_projects) WHERE rn = 1"
-)
-
-CHINA_RELEASE_TOTALS_SQL = _with(
-    "SELECT recipient, year, count(*) AS n_records, coalesce(sum(chinaaid), 0) AS chinaaid FROM china GROUP BY ALL"
-)
