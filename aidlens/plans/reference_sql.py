@@ -150,6 +150,16 @@ SORT_PANEL_SQL = _with(
     "FROM panel ORDER BY recipient, year",
     f", panel AS ({_panel_sql(_TOTAL_WHERE)})",
 )
+RECIPIENT_PANEL_BALANCE_SQL = _with(
+    " UNION ALL ".join(
+        f"SELECT '{name}' AS panel, recipient, count(year) AS n_years, min(year) AS first_year, "
+        "max(year) AS last_year, max(year) - min(year) + 1 - count(DISTINCT year) AS missing_years, "
+        "count(*) FILTER (WHERE year - prev <> 1) AS lag_rows_across_gaps "
+        f"FROM (SELECT recipient, year, lag(year) OVER (PARTITION BY recipient ORDER BY year NULLS FIRST) AS prev "
+        f"FROM ({_panel_sql(where)})) GROUP BY recipient"
+        for name, where in (("oda", _ODA_WHERE), ("grant", _GRANT_WHERE), ("total_flow", _TOTAL_WHERE))
+    )
+)
 ODA_BY_YEAR_SQL = _with(
     "SELECT year, coalesce(sum(usaid), 0) AS usaid, coalesce(sum(chinaaid), 0) AS chinaaid FROM panel GROUP BY year",
     f", panel AS ({_panel_sql(_ODA_WHERE)})",
@@ -218,6 +228,15 @@ SECTOR_SHARE_SQL = _with(
     _SECTOR_YEARS,
 )
 
+SECTOR_SHARE_BY_YEAR_SQL = _with(
+    "SELECT year, code, chinaaid, usaid, share AS china_share, "
+    "CAST(row_number() OVER (PARTITION BY year ORDER BY share ASC NULLS LAST, code) AS INTEGER) AS share_rank FROM "
+    "(SELECT year, code, chinaaid, coalesce(usaid, 0) AS usaid, "
+    "CASE WHEN chinaaid + coalesce(usaid, 0) <> 0 THEN chinaaid / (chinaaid + coalesce(usaid, 0)) * 100 END AS share "
+    "FROM sector WHERE code IS NOT NULL)",
+    _SECTOR_YEARS,
+)
+
 SECTOR_MAPPING_COVERAGE_SQL = _with(
     "SELECT 'China' AS donor, chinasccode AS sector_code, count(*) AS n_rows, coalesce(sum(chinaaid), 0) AS amount "
     "FROM china WHERE (" + _SECTOR_CASE.format(c="chinasccode") + ") IS NULL GROUP BY chinasccode "

@@ -43,12 +43,14 @@ def test_job_matches_reference_sql_on_odd_rows(spark, odd_dir, job, sql):
 MORE_CASES = [
     (panels.lagged_panel, R.LAGGED_PANEL_SQL),
     (panels.calendar_lag_panel, R.CALENDAR_LAG_PANEL_SQL),
+    (panels.recipient_panel_balance, R.RECIPIENT_PANEL_BALANCE_SQL),
     (sectors.sector_classified, R.SECTOR_CLASSIFIED_SQL),
     (sectors.china_sector_year, R.CHINA_SECTOR_YEAR_SQL),
     (sectors.us_sector_year, R.US_SECTOR_YEAR_SQL),
     (sectors.sector_year_comparison, R.SECTOR_YEAR_COMPARISON_SQL),
     (sectors.sector_totals, R.SECTOR_TOTALS_SQL),
     (sectors.sector_share, R.SECTOR_SHARE_SQL),
+    (sectors.sector_share_by_year, R.SECTOR_SHARE_BY_YEAR_SQL),
     (sectors.sector_mapping_coverage, R.SECTOR_MAPPING_COVERAGE_SQL),
     (checks.unmatched_recipients, R.UNMATCHED_RECIPIENTS_SQL),
     (checks.raw_input_validation, R.RAW_INPUT_VALIDATION_SQL),
