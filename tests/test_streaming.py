@@ -3,12 +3,20 @@
 from __future__ import annotations
 
 import datetime as dt
+import pathlib
 import tempfile
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from aidlens.sources.raw import RAW_SCHEMAS
-from aidlens.streaming.releases import commitment_totals, run_commitment_totals, run_record_upsert
+from aidlens.streaming.releases import (
+    commitment_totals,
+    merge_records,
+    run_commitment_totals,
+    run_record_upsert,
+)
 
 SCHEMA = RAW_SCHEMAS["china_projects"]
 
@@ -69,3 +77,19 @@ def test_upsert_keeps_latest_delivery_once(spark):
     assert rows[3]["adjusted_amount_constant_usd_2021"] == 9_000_000.0
     rerun = run_record_upsert(spark, f"{base}/releases", f"{base}/work")
     assert _rows(rerun) == _rows(table)
+
+
+def test_upsert_rewrites_only_touched_buckets(spark):
+    base = tempfile.mkdtemp(prefix="aidlens-upsert-")
+    first = [_record(i, "Tesoku", "Africa", 2015, float(i), (2016, 1, 1)) for i in range(1, 41)]
+    _write(spark, first, f"{base}/releases/a")
+    run_record_upsert(spark, f"{base}/releases", f"{base}/work", buckets=16)
+    _write(spark, [_record(7, "Tesoku", "Africa", 2015, 70.0, (2020, 1, 1))], f"{base}/releases/b")
+    table = run_record_upsert(spark, f"{base}/releases", f"{base}/work", buckets=16)
+    rows = {r["record_id"]: r["adjusted_amount_constant_usd_2021"] for r in table.collect()}
+    assert rows == {i: (70.0 if i == 7 else float(i)) for i in range(1, 41)}
+    second = f"{base}/work/records/buckets=16/v=00000001"
+    written = [p.name for p in pathlib.Path(second).iterdir() if p.name.startswith("bucket=")]
+    assert len(written) == 1
+    with pytest.raises(ValueError):
+        merge_records(spark, spark.createDataFrame(first, SCHEMA), f"{base}/work/records", buckets=8)
