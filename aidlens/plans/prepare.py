@@ -57,7 +57,7 @@ ANALYSIS_SCHEMA = T.StructType(
 )
 
 # Output rows per task for the merge; a recipient-year producing more is split into buckets.
-MERGE_ROWS_PER_TASK = 1_000_000
+MERGE_ROWS_PER_TASK = 500_000
 
 
 # ---------------------------------------------------------------------------------------------------------------
