@@ -97,7 +97,10 @@ def salted_fanout_join(
         return F.struct(*[F.col(k) for k in keys], salt.alias(SALT)).cast(cell_type)
 
     base_cols = base.columns
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in base_cols]), F.col(_BUCKETS)).cast("int")
+    row_hash = F.xxhash64(*[F.col(c) for c in base_cols])
+    # A base row with a null strict key has no bucket count and matches nothing; spreading it by its hash keeps
+    # many such rows from meeting in one task.
+    salt = F.coalesce(F.pmod(row_hash, F.col(_BUCKETS)), F.pmod(row_hash, F.lit(partitions))).cast("int")
     out = (
         left_join(base, stats, keys, null_safe)
         .withColumn(CELL, cell(salt))

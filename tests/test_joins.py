@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from aidlens.operators.joins import left_join, salted_fanout_join
 
 
@@ -39,3 +41,15 @@ def test_salted_join_spreads_a_hot_key_over_buckets(spark):
     assert got.count() == 2000
     plan = got._jdf.queryExecution().optimizedPlan().toString()
     assert "_salt" in plan
+
+
+def test_strict_keys_leave_null_keys_unmatched_and_spread(spark):
+    # Made-up rows: many base rows with a null year, which must match nothing when year is not null-safe.
+    base = spark.createDataFrame([("a", None, i) for i in range(60)] + [("a", 1, 100)],
+                                 "recipient string, year int, b int")
+    side = spark.createDataFrame([("a", None, "x"), ("a", 1, "y")], "recipient string, year int, f string")
+    keys = ["recipient", "year"]
+    got = salted_fanout_join(base, [side], keys, null_safe=["recipient"], rows_per_task=10)
+    assert _rows(got.select("recipient", "year", "b", "f")) == _rows(left_join(base, side, keys, ["recipient"]))
+    sizes = got.groupBy(F.spark_partition_id()).count().collect()
+    assert max(r["count"] for r in sizes) < 60
