@@ -46,6 +46,7 @@ def components(edges: DataFrame) -> DataFrame:
     and a join, so no neighbourhood is ever gathered in one place.
     """
     links = cut_lineage(edges.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    digest = _digest(links)
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
@@ -55,7 +56,8 @@ def components(edges: DataFrame) -> DataFrame:
         inward = outward.join(lowest, "a").select(F.explode(F.array(F.struct(F.col("b").alias("a"), F.col("low").alias("b")),
                                                                     F.struct("a", F.col("low").alias("b")))).alias("link"))
         following = cut_lineage(inward.select("link.*").filter("a <> b").distinct())
-        if _digest(following) == _digest(links):
+        before, digest = digest, _digest(following)
+        if digest == before:
             break
         links = following
     return links.select(F.col("a").alias("id"), F.col("b").alias("label")).unionByName(

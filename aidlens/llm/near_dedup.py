@@ -3,15 +3,18 @@
 Documents are linked when their sets of five-word shingles have a Jaccard similarity of at least ``SIMILARITY``. Of each
 distinct set:
 
-* 256 hash minima form the signature. The first 24 form 8 chunks of 3 entries. If two signatures differ in at most 15
-  of the 24 entries, the pigeonhole principle leaves a chunk with at most one difference, so both documents share one
-  of the three keys "chunk with one entry left out". At a similarity of 0.75 six differences are expected, and fewer
-  than one pair in a million shares no key.
-* 4 bits of every minimum, packed into 16 longs, let the join reject pairs by ``bit_count`` before any text is read.
-
-Documents that share a key are first linked to the smallest id under that key. What those links join need not be compared
-again, so a large group of near copies costs one link each instead of all pairs. A second join then takes only pairs of
-documents that are still in different components. Each pair is confirmed on the full shingle sets of both texts.
+* 256 hash minima form the signature. The first 40 form 10 chunks of 4 entries. If two signatures differ in at most 19
+  of the 40 entries, the pigeonhole principle leaves a chunk with at most one difference, so both documents share one
+  of the four keys "chunk with one entry left out". At a similarity of 0.75 ten differences are expected, and about two
+  pairs in a million share no key.
+* 4 bits of every minimum, stored as bit planes in 16 longs, let the join reject pairs by ``bit_count`` before any text is
+  read.
+
+Documents that share a key are first linked to a leader: the one among them that shares most keys with others, which in a
+group of edited copies is the one closest to their common source. What those links join need not be compared again, so a
+large group of near copies costs a few links each instead of all pairs. A second join takes only pairs of documents that
+are still in different components, each pair once, under the first key it shares. Large groups are divided into blocks.
+Each pair is confirmed on the full shingle sets of both texts.
 """
 
 from __future__ import annotations
@@ -33,14 +36,20 @@ from aidlens.session import cut_lineage
 
 SIMILARITY = 75  # percent
 ENTRIES = 256
-CHUNKS, CHUNK_ENTRIES = 8, 3
+CHUNKS, CHUNK_ENTRIES = 10, 4
 BITS = 4
+BLOCK_ROWS = 4096
 # Four standard deviations above the differences expected at the similarity limit.
 _DIFFERS = (1 - SIMILARITY / 100) * (1 - 2**-BITS)
 MAX_DIFFERENCES = int(ENTRIES * _DIFFERS + 4 * (ENTRIES * _DIFFERS * (1 - _DIFFERS)) ** 0.5)
 
-_FACTORS = np.random.default_rng(75).integers(0, 2**32, ENTRIES, dtype=np.uint32) | np.uint32(1)
-_KEPT = [[CHUNK_ENTRIES * chunk + i for i in pair] for chunk in range(CHUNKS) for pair in combinations(range(CHUNK_ENTRIES), 2)]
+_rng = np.random.default_rng(75)
+_FACTORS = _rng.integers(0, 2**32, ENTRIES, dtype=np.uint32) | np.uint32(1)
+_KEPT = [[CHUNK_ENTRIES * chunk + i for i in kept] for chunk in range(CHUNKS)
+         for kept in combinations(range(CHUNK_ENTRIES), CHUNK_ENTRIES - 1)]
+_KEY_FACTORS = _rng.integers(0, 2**63, (len(_KEPT), CHUNK_ENTRIES - 1), dtype=np.uint64) | np.uint64(1)
+_PLANES = np.arange(4, 4 + BITS, dtype=np.uint32)[:, None]
+_WORDS = ENTRIES // 64  # longs in a bit plane
 _SIGNATURE_SCHEMA = "doc_id long, n_shingles long, set_digest binary, keys array<long>, bits array<long>"
 
 
@@ -50,10 +59,9 @@ def _signature(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     low = np.full(ENTRIES, 2**32 - 1, np.uint32)
     for i in range(0, len(short), 512):
         np.minimum(low, (short[i : i + 512, None] * _FACTORS).min(axis=0), out=low)
-    pairs = low[_KEPT].astype(np.uint64)
-    keys = mix((pairs[:, 0] << np.uint64(32) | pairs[:, 1]) + np.arange(len(_KEPT), dtype=np.uint64))
-    nibbles = ((low >> np.uint32(4)) & np.uint32(15)).astype(np.uint8)
-    return keys.view(np.int64), (nibbles[::2] << 4 | nibbles[1::2]).view(np.int64)
+    keys = mix((low[_KEPT] * _KEY_FACTORS).sum(axis=1, dtype=np.uint64))
+    planes = np.packbits((low >> _PLANES & np.uint32(1)).astype(np.uint8), axis=1)
+    return keys.view(np.int64), planes.ravel().view(np.int64)
 
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,15 +81,15 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["doc_id", "n_shingles", "set_digest", "keys", "bits"])
 
 
-def _differences(left: str, right: str) -> Column:
-    """Signature entries in which two packed signatures differ: non-zero groups of 4 bits in their exclusive or."""
-    ones = int("1" * (64 // BITS), 16)
-    parts = []
-    for i in range(ENTRIES * BITS // 64):
-        x = F.col(left)[i].bitwiseXOR(F.col(right)[i])
-        x = x.bitwiseOR(F.shiftrightunsigned(x, 2))
-        parts.append(F.bit_count(x.bitwiseOR(F.shiftrightunsigned(x, 1)).bitwiseAND(F.lit(ones))))
-    return reduce(Column.__add__, parts)
+def _bits(name: str) -> list[Column]:
+    """The longs of a packed signature as columns of their own, which a join condition reads fastest."""
+    return [F.col("bits")[i].alias(f"bits{i}_{name}") for i in range(BITS * _WORDS)]
+
+
+def _differences() -> Column:
+    """Signature entries in which the packed signatures of ``a`` and ``b`` differ: those with a difference in any plane."""
+    unequal = [F.col(f"bits{i}_a").bitwiseXOR(F.col(f"bits{i}_b")) for i in range(BITS * _WORDS)]
+    return reduce(Column.__add__, (F.bit_count(reduce(Column.bitwiseOR, unequal[word::_WORDS])) for word in range(_WORDS)))
 
 
 def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,6 +119,46 @@ def _confirmed(texts: DataFrame, pairs: DataFrame) -> DataFrame:
     return pairs.join(of("b"), "b").join(of("a"), "a").select("a", "b", "text_a", "text_b").mapInArrow(_confirm, "a long, b long")
 
 
+def _members(sets: DataFrame) -> DataFrame:
+    """(key, id, n) for every key that ``n`` > 1 sets share. Rows that a Bloom filter of those keys rejects stay in place."""
+    slots = sets.select("id", F.explode("keys").alias("key"))
+    shared = cut_lineage(slots.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1"))
+    words = bloom.word_count(shared.count())
+    tested = bloom.test(slots, bloom.filter_of(shared.select("key"), words), words, F.col("key"), "maybe")
+    return cut_lineage(join_groups(tested.filter("maybe").drop("maybe"), shared, "key", "n", len(_KEPT) * sets.count()))
+
+
+def _leader_pairs(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs (a, b), a > b, of each document and the leaders under its keys, if their signatures are close enough."""
+    weights = members.groupBy("id").agg(F.sum("n").alias("weight"))
+    leaders = cut_lineage(members.join(weights, "id").groupBy("key").agg(
+        F.max_by("id", F.struct("weight", -F.col("id"))).alias("leader"), F.count("*").alias("n")))
+    led = join_groups(members.drop("n"), leaders, "key", "n", members.count()).filter("id <> leader")
+    pairs = led.select(F.greatest("id", "leader").alias("a"), F.least("id", "leader").alias("b")).distinct()
+    a, b = (sets.select(F.col("id").alias(name), *_bits(name)) for name in "ab")
+    return pairs.join(a, "a").join(b, "b").filter(_differences() <= MAX_DIFFERENCES).select("a", "b")
+
+
+def _pairs_across(members: DataFrame, sets: DataFrame, labels: DataFrame) -> DataFrame:
+    """Pairs (a, b), a > b, that share a key, have different labels and signatures that are close enough."""
+    marked = cut_lineage(members.drop("n").join(labels, "id", "left").select("key", "id", F.coalesce("label", "id").alias("label")))
+    mixed = cut_lineage(marked.groupBy("key").agg(
+        F.count("*").alias("n"), F.min("label").alias("low"), F.max("label").alias("high")).filter("low < high").select("key", "n"))
+    found = join_groups(marked, mixed, "key", "n", marked.count()).join(sets.select("id", "keys", "bits"), "id")
+    found = found.withColumn("slot", F.array_position("keys", F.col("key")).cast("int")).filter("slot > 0")
+    blocks = F.ceil(F.col("n") / BLOCK_ROWS).cast("int")
+    own, every = F.pmod(F.xxhash64("id"), blocks).cast("int"), F.explode(F.sequence(F.lit(0), blocks - 1))
+
+    def side(name: str, other: str) -> DataFrame:
+        rows = found.select("key", own.alias(f"block_{name}"), F.col("id").alias(name), F.col("label").alias(f"label_{name}"),
+                            F.expr("slice(keys, 1, slot - 1)").alias(f"earlier_{name}"), *_bits(name), "n")
+        return rows.withColumn(f"block_{other}", every).drop("n")
+
+    return side("a", "b").join(side("b", "a"), ["key", "block_a", "block_b"]).filter(
+        (F.col("a") > F.col("b")) & (F.col("label_a") != F.col("label_b")) & (_differences() <= MAX_DIFFERENCES)
+        & ~F.arrays_overlap("earlier_a", "earlier_b")).select("a", "b")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id (the smallest id it is linked with), kept.
 
@@ -124,26 +172,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.count("*").alias("copies"), F.min(F.struct("doc_id", "n_shingles", "keys", "bits")).alias("first")
     ).select("set_digest", "copies", F.col("first.doc_id").alias("id"), "first.n_shingles", "first.keys", "first.bits"))
 
-    slots = sets.select("id", F.posexplode("keys").alias("slot", "key"))
-    leaders = slots.groupBy("slot", "key").agg(F.min("id").alias("b"), F.count("*").alias("n")).filter("n > 1")
-    stars = slots.join(leaders, ["slot", "key"]).filter("id > b").select(F.col("id").alias("a"), "b").distinct()
-    side = lambda name: sets.select(F.col("id").alias(name), F.col("bits").alias(f"bits_{name}"))
-    stars = cut_lineage(stars.join(side("a"), "a").join(side("b"), "b").filter(
-        _differences("bits_a", "bits_b") <= MAX_DIFFERENCES).select("a", "b"))
-    links = cut_lineage(_confirmed(texts, stars))
-
-    labels = components(links)
-    marked = sets.join(labels, "id", "left").select("id", F.coalesce("label", "id").alias("label"), "keys", "bits")
-    marked = marked.select("id", "label", "keys", "bits", F.posexplode("keys").alias("slot", "key"))
-    open_keys = marked.groupBy("slot", "key").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low < high")
-    members = cut_lineage(marked.join(open_keys.select("slot", "key"), ["slot", "key"]))
-    a, b = (members.select("slot", "key", *(F.col(c).alias(f"{c}_{name}") for c in ("id", "label", "keys", "bits"))) for name in "ab")
-    first_shared = F.coalesce(*(F.when(F.col("keys_a")[i] == F.col("keys_b")[i], F.lit(i)) for i in range(len(_KEPT))))
-    rest = a.join(b, (a["slot"] == b["slot"]) & (a["key"] == b["key"]) & (F.col("id_a") > F.col("id_b"))
-                  & (F.col("label_a") != F.col("label_b")) & (_differences("bits_a", "bits_b") <= MAX_DIFFERENCES)
-                  & (first_shared == a["slot"])).select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
-    rest = cut_lineage(rest.join(stars, ["a", "b"], "left_anti"))
-    labels = components(links.unionByName(_confirmed(texts, rest)))
+    members = _members(sets)
+    tried = cut_lineage(_leader_pairs(members, sets))
+    labels = cut_lineage(components(_confirmed(texts, tried)))
+    rest = cut_lineage(_pairs_across(members, sets, labels).join(tried, ["a", "b"], "left_anti"))
+    known = labels.select(F.col("id").alias("a"), F.col("label").alias("b"))
+    labels = components(known.unionByName(_confirmed(texts, rest)))
 
     groups = cut_lineage(sets.join(labels, "id", "left").select("set_digest", "copies", F.coalesce("label", "id").alias("component_id")))
     narrow = rows.select("doc_id", "n_shingles", "set_digest")
