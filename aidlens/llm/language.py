@@ -8,7 +8,6 @@ a text's language is the one that codes it in the fewest bits.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,7 +21,6 @@ ORDER = 3
 LEAST_LANGUAGE = 1e-4
 LEAST_WINDOW = 1e-5
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 _BLOCK_BYTES = 1 << 20
 
 
@@ -124,7 +122,7 @@ class ContextTrees:
     def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
         """For each text the language with the shortest code, and its share of the likelihood."""
         out: list[tuple[str, float]] = [(UNKNOWN, 0.0)] * len(texts)
-        which = [i for i, text in enumerate(texts) if text and self.languages and _LETTER.search(text)]
+        which = [i for i, text in enumerate(texts) if text and self.languages and any(map(str.isalpha, text))]
         known = [texts[i] for i in which]
         for block in _blocks(known):
             codes, starts = _windows(known[block])
