@@ -22,7 +22,7 @@ from aidlens import study
 from aidlens.functions import columns as C
 from aidlens.operators.joins import left_join, salted_fanout_join
 from aidlens.operators.reshape import unpivot_columns, year_columns
-from aidlens.session import cut_lineage, shared_path
+from aidlens.session import cut_lineage, latest_finished, new_run_path, shared_path
 from aidlens.sources.raw import read_raw
 
 KEYS = ("recipient", "year")
@@ -67,7 +67,8 @@ MERGE_ROWS_PER_TASK = 500_000
 def clean_china(raw: DataFrame) -> DataFrame:
     """Project records to African recipients: nine trimmed columns, amounts in USD millions, duplicates kept."""
     region = C.trimmed("recipient_region")
-    return raw.where(region == study.AFRICA).select(
+    # The plain search reaches the scan, which the comparison of trimmed text cannot.
+    return raw.where(F.col("recipient_region").contains(study.AFRICA) & (region == study.AFRICA)).select(
         C.trimmed("financier_country").alias("china_donor"),
         C.trimmed("recipient").alias("recipient"),
         region.alias("region"),
@@ -83,7 +84,8 @@ def clean_china(raw: DataFrame) -> DataFrame:
 def clean_us_flows(raw: DataFrame) -> DataFrame:
     """The donor's three flow extracts (total official, ODA, grants) at constant prices, stacked."""
     aid_type = C.trimmed("aid_type")
-    return raw.where((C.trimmed("amount_type") == study.CONSTANT_PRICES) & aid_type.isin(*study.US_FLOW_TYPES)).select(
+    constant = F.col("amount_type").contains(study.CONSTANT_PRICES) & (C.trimmed("amount_type") == study.CONSTANT_PRICES)
+    return raw.where(constant & aid_type.isin(*study.US_FLOW_TYPES)).select(
         C.trimmed("recipient").alias("recipient"),
         C.trimmed("donor").alias("us_donor"),
         aid_type.alias("ustype"),
@@ -94,7 +96,8 @@ def clean_us_flows(raw: DataFrame) -> DataFrame:
 
 def clean_us_sectors(raw: DataFrame) -> DataFrame:
     """The donor's sector flows at constant prices, trade code 331 folded into 330, rows not combined."""
-    return raw.where(C.trimmed("amount_type") == study.CONSTANT_PRICES).select(
+    constant = F.col("amount_type").contains(study.CONSTANT_PRICES) & (C.trimmed("amount_type") == study.CONSTANT_PRICES)
+    return raw.where(constant).select(
         C.trimmed("recipient").alias("recipient"),
         F.col("time").alias("year"),
         C.fold_us_sector("sector").alias("ussccode"),
@@ -275,20 +278,18 @@ def analysis_table_of(inputs: StudyInputs, rows_per_task: int = MERGE_ROWS_PER_T
 
 
 def analysis_table_path(spark: SparkSession) -> str:
-    """The one configured location of the analysis table."""
-    return shared_path(spark, "analysis_table")
+    """The analysis table of the latest finished run."""
+    return latest_finished(spark, shared_path(spark, "analysis_table", "*", "table"))
 
 
 def write_analysis_table(spark: SparkSession, data_dir: str, path: str | None = None) -> str:
     """Run the whole preparation job on ``data_dir``: write the analysis table and the recipient-years with more than
-    one control row beside it. Without ``path`` the table goes to its configured location, replacing earlier output,
-    so a rerun after a stop gives the same table rather than a doubled one. Returns the table's path."""
-    target = path or analysis_table_path(spark)
-    # The configured location is the library's own and is replaced; a caller's path must not exist yet.
-    mode = "overwrite" if path is None else "errorifexists"
+    one control row beside it. Without ``path`` each run gets a new folder, so results of earlier runs stay readable and a
+    stopped run is never taken for the table. A given path must not exist yet. Returns the table's path."""
+    target = path or new_run_path(spark, "analysis_table") + "/table"
     inputs = load_inputs(spark, data_dir)
-    control_duplicates_of(inputs.controls).write.mode(mode).parquet(target + "_control_duplicates")
-    analysis_table_of(inputs).write.mode(mode).parquet(target)
+    control_duplicates_of(inputs.controls).write.parquet(target + "_control_duplicates")
+    analysis_table_of(inputs).write.parquet(target)
     return target
 
 
@@ -302,32 +303,32 @@ def read_analysis_table(spark: SparkSession, path: str | None = None) -> DataFra
 
 def china_commitments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Project records to African recipients, nine cleaned columns, amounts in USD millions."""
-    return load_inputs(spark, data_dir).china
+    return clean_china(read_raw(spark, data_dir, "china_projects"))
 
 
 def us_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The donor's ODA, grant and total official flow extracts at constant prices."""
-    return load_inputs(spark, data_dir).us_flows
+    return clean_us_flows(read_raw(spark, data_dir, "oecd_flows"))
 
 
 def us_sector_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The donor's sector flows at constant prices with trade code 331 folded into 330."""
-    return load_inputs(spark, data_dir).us_sectors
+    return clean_us_sectors(read_raw(spark, data_dir, "crs_sector_flows"))
 
 
 def governance_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """Governance indicators as one value per country, indicator and year."""
-    return load_inputs(spark, data_dir).governance
+    return governance_long_of(read_raw(spark, data_dir, "governance_wide"))
 
 
 def development_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """Development indicators as one value per country, indicator and year."""
-    return load_inputs(spark, data_dir).development
+    return development_long_of(read_raw(spark, data_dir, "wdi_wide"))
 
 
 def freedom_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """Freedom scores as country, year and total."""
-    return load_inputs(spark, data_dir).freedom
+    return freedom_long_of(read_raw(spark, data_dir, "freedom_scores"))
 
 
 def control_panel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -231,9 +231,12 @@ SECTOR_SHARE_SQL = _with(
 SECTOR_SHARE_BY_YEAR_SQL = _with(
     "SELECT year, code, chinaaid, usaid, share AS china_share, "
     "CAST(row_number() OVER (PARTITION BY year ORDER BY share ASC NULLS LAST, code) AS INTEGER) AS share_rank FROM "
-    "(SELECT year, code, chinaaid, coalesce(usaid, 0) AS usaid, "
-    "CASE WHEN chinaaid + coalesce(usaid, 0) <> 0 THEN chinaaid / (chinaaid + coalesce(usaid, 0)) * 100 END AS share "
-    "FROM sector WHERE code IS NOT NULL)",
+    "(SELECT *, CASE WHEN chinaaid + usaid <> 0 THEN chinaaid / (chinaaid + usaid) * 100 END AS share FROM "
+    "(SELECT k.year, k.code, coalesce(cs.chinaaid, 0) AS chinaaid, CASE WHEN EXISTS (SELECT 1 FROM us AS u WHERE u.code IS NOT "
+    "NULL AND u.year IS NOT DISTINCT FROM k.year) THEN coalesce(us.usaid, 0) END AS usaid FROM "
+    "(SELECT code, year FROM cs UNION SELECT code, year FROM us) AS k "
+    "LEFT JOIN cs ON k.code = cs.code AND k.year IS NOT DISTINCT FROM cs.year "
+    "LEFT JOIN us ON k.code = us.code AND k.year IS NOT DISTINCT FROM us.year WHERE k.code IS NOT NULL))",
     _SECTOR_YEARS,
 )
 

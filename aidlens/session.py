@@ -9,6 +9,8 @@ fresh temporary folder, which keeps single-machine runs and tests self-contained
 from __future__ import annotations
 
 import tempfile
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,8 +41,8 @@ def build_session(master: str | None = None, app_name: str = "aidlens", **conf:
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for written tables and checkpoints, from ``spark.checkpoint.dir``.
 
-    A local-mode session without the setting gets a new temporary folder, recorded in the session so that later calls
-    agree. Any other session without it is an error: a machine-local folder would not survive a lost executor.
+    A local-mode session without the setting uses Spark's checkpoint folder, a new temporary one if none is set, so that
+    later calls agree. Any other session without it is an error: a machine-local folder would not survive a lost executor.
     """
     path = spark.conf.get(CHECKPOINT_CONF, None)
     if path:
@@ -48,10 +50,9 @@ def shared_dir(spark: SparkSession) -> str:
     master = spark.sparkContext.master
     if not master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder before running jobs that write tables")
-    path = tempfile.mkdtemp(prefix="aidlens-")
-    spark.conf.set(CHECKPOINT_CONF, path)
-    spark.sparkContext.setCheckpointDir(path + "/rdd-checkpoints")
-    return path
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="aidlens-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -73,6 +74,20 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def new_run_path(spark: SparkSession, *parts: str) -> str:
+    """A new folder for one run's output under :func:`shared_path`; names sort by start time."""
+    return shared_path(spark, *parts, f"run-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
+
+
+def latest_finished(spark: SparkSession, pattern: str) -> str:
+    """The last folder by name among those that match ``pattern`` and whose write has finished."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path) or []
+    if not len(found):
+        raise FileNotFoundError(f"no finished run in {pattern}")
+    return max(status.getPath().getParent().toString() for status in found)
+
+
 def shared_path(spark: SparkSession, *parts: str) -> str:
     """A path under :func:`shared_dir`."""
     return "/".join([shared_dir(spark), *parts])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from aidlens.operators import joins
 from aidlens.operators.joins import left_join, salted_fanout_join
 
 
@@ -53,3 +54,16 @@ def test_strict_keys_leave_null_keys_unmatched_and_spread(spark):
     assert _rows(got.select("recipient", "year", "b", "f")) == _rows(left_join(base, side, keys, ["recipient"]))
     sizes = got.groupBy(F.spark_partition_id()).count().collect()
     assert max(r["count"] for r in sizes) < 60
+
+
+def test_many_side_rows_of_one_base_row_spread_over_tasks(spark, monkeypatch):
+    # Made-up rows: one base row that meets 200 x 200 side rows.
+    base = spark.createDataFrame([("hot", 1, 0), ("cold", 1, 1)], "recipient string, year int, b int")
+    first, second = (spark.createDataFrame([("hot", 1, i) for i in range(200)], f"recipient string, year int, {c} int") for c in "fs")
+    for broadcast_keys in (joins.BROADCAST_MAX_KEYS, 0):
+        monkeypatch.setattr(joins, "BROADCAST_MAX_KEYS", broadcast_keys)
+        got = salted_fanout_join(base, [first, second], ["recipient", "year"], null_safe=["year"], rows_per_task=1000)
+        assert got.distinct().count() == got.count() == 200 * 200 + 1
+        assert got.where("f IS NULL").select("recipient", "s").collect() == [("cold", None)]
+        sizes = [r["count"] for r in got.groupBy(F.spark_partition_id()).count().collect()]
+        assert len(sizes) > 15 and max(sizes) < 10_000

@@ -68,3 +68,18 @@ def test_panel_sector_and_check_jobs(spark, request, folder, job, sql):
 def test_sort_panel_order(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     assert_matches_sql(panels.sort_panel(spark, data_dir), data_dir, R.SORT_PANEL_SQL, ordered=True)
+
+
+def test_yearly_shares_with_one_donor_missing(spark):
+    # Made-up amounts: 2010 has no flows of the second donor; in 2015 group b has only those.
+    china = spark.createDataFrame([("a", 2010, 5.0), ("a", 2015, 1.0), (None, 2015, 9.0)], "code string, year int, chinaaid double")
+    us = spark.createDataFrame([("a", 2015, 3.0), ("b", 2015, 2.0), (None, 2010, 0.0)], "code string, year int, usaid double")
+    found = {(r.year, r.code): (r.usaid, r.china_share, r.share_rank) for r in sectors.sector_share_by_year_of(china, us).collect()}
+    assert found == {(2010, "a"): (None, None, 1), (2015, "a"): (3.0, 25.0, 2), (2015, "b"): (2.0, 0.0, 1)}
+
+
+def test_an_earlier_result_survives_the_next_run(spark, small_dir):
+    first = prepare.prepare_analysis_table(spark, small_dir)
+    second = prepare.prepare_analysis_table(spark, small_dir)
+    assert first.count() == second.count() > 0
+    assert prepare.analysis_table_path(spark).rsplit("/", 2)[1] in second.inputFiles()[0]
