@@ -39,19 +39,10 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
-def word_hashes(text: str | None) -> np.ndarray:
-    """One 64-bit hash per word, in order: a polynomial over the word's bytes, taken from running sums."""
-    global _POWERS, _INVERSES
-    data = np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8)
-    if not len(data):
-        return np.empty(0, np.uint64)
-    if len(data) >= len(_POWERS):
-        size = 1 << len(data).bit_length()
-        powers, inverses = _powers(_BASE, size), _powers(_BASE_INVERSE, size)
-        if size <= 1 << 22:  # keep tables of moderate size for the next texts
-            _POWERS, _INVERSES = powers, inverses
-    else:
-        powers, inverses = _POWERS, _INVERSES
+def _hashes(data: np.ndarray) -> np.ndarray:
+    powers, inverses = _POWERS, _INVERSES
+    if len(data) > len(powers):  # only a single word can be this long
+        powers, inverses = _powers(_BASE, len(data)), _powers(_BASE_INVERSE, len(data))
     edges = np.flatnonzero(np.diff(np.concatenate(([True], _IS_SPACE[data], [True]))))
     starts, ends = edges[::2], edges[1::2]
     sums = np.zeros(len(data) + 1, np.uint64)
@@ -59,6 +50,25 @@ def word_hashes(text: str | None) -> np.ndarray:
     return mix((sums[ends] - sums[starts]) * inverses[starts])
 
 
+def word_hashes(text: str | None) -> np.ndarray:
+    """One 64-bit hash per word, in order: a polynomial over the word's bytes, taken from running sums.
+
+    Long texts are hashed in blocks that end at white space, so memory beyond the result does not grow with the text.
+    """
+    data = np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8)
+    found, start = [np.empty(0, np.uint64)], 0
+    while start < len(data):
+        end = start + _BLOCK
+        if end < len(data):
+            spaces = np.flatnonzero(_IS_SPACE[data[start:end]])
+            while not len(spaces) and end < len(data):
+                spaces, end = np.flatnonzero(_IS_SPACE[data[end : end + _BLOCK]]) + end - start, end + _BLOCK
+            end = start + int(spaces[-1]) + 1 if len(spaces) else len(data)
+        found.append(_hashes(data[start:end]))
+        start = end
+    return np.concatenate(found)
+
+
 def shingle_set(text: str | None) -> np.ndarray:
     """The text's distinct shingles as sorted 64-bit fingerprints."""
     words = word_hashes(text)
