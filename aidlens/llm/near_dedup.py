@@ -9,6 +9,9 @@ distinct set:
   pairs in a million share no key.
 * 4 bits of every minimum, stored as bit planes in 16 longs, let the join reject pairs by ``bit_count`` before any text is
   read.
+* 1024 parities tell for each slot whether an odd number of shingles hash to it. Two sets differ in at least as many
+  shingles as parities, so a pair with too many different parities is below the limit for certain. For sets of up to some
+  1000 shingles this rejects nearly all pairs that are not similar enough.
 
 Documents that share a key are first linked to a leader: the one among them that shares most keys with others, which in a
 group of edited copies is the one closest to their common source. What those links join need not be compared again, so a
@@ -39,6 +42,7 @@ ENTRIES = 256
 CHUNKS, CHUNK_ENTRIES = 10, 4
 BITS = 4
 BLOCK_ROWS = 4096
+PARITIES = 1024
 # Four standard deviations above the differences expected at the similarity limit.
 _DIFFERS = (1 - SIMILARITY / 100) * (1 - 2**-BITS)
 MAX_DIFFERENCES = int(ENTRIES * _DIFFERS + 4 * (ENTRIES * _DIFFERS * (1 - _DIFFERS)) ** 0.5)
@@ -50,18 +54,21 @@ _KEPT = [[CHUNK_ENTRIES * chunk + i for i in kept] for chunk in range(CHUNKS)
 _KEY_FACTORS = _rng.integers(0, 2**63, (len(_KEPT), CHUNK_ENTRIES - 1), dtype=np.uint64) | np.uint64(1)
 _PLANES = np.arange(4, 4 + BITS, dtype=np.uint32)[:, None]
 _WORDS = ENTRIES // 64  # longs in a bit plane
+_SIGNATURE_LONGS = BITS * _WORDS
+_LONGS = _SIGNATURE_LONGS + PARITIES // 64
 _SIGNATURE_SCHEMA = "doc_id long, n_shingles long, set_digest binary, keys array<long>, bits array<long>"
 
 
 def _signature(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The index keys and the packed 4-bit signature of one shingle set."""
+    """The index keys of one shingle set, and its packed 4-bit signature with the parities behind it."""
     short = (shingles >> np.uint64(32)).astype(np.uint32)
     low = np.full(ENTRIES, 2**32 - 1, np.uint32)
     for i in range(0, len(short), 512):
         np.minimum(low, (short[i : i + 512, None] * _FACTORS).min(axis=0), out=low)
     keys = mix((low[_KEPT] * _KEY_FACTORS).sum(axis=1, dtype=np.uint64))
     planes = np.packbits((low >> _PLANES & np.uint32(1)).astype(np.uint8), axis=1)
-    return keys.view(np.int64), planes.ravel().view(np.int64)
+    odd = np.packbits(np.bincount((shingles % np.uint64(PARITIES)).astype(np.int64), minlength=PARITIES) % 2 == 1)
+    return keys.view(np.int64), np.concatenate([planes.ravel(), odd]).view(np.int64)
 
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,14 +89,19 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _bits(name: str) -> list[Column]:
-    """The longs of a packed signature as columns of their own, which a join condition reads fastest."""
-    return [F.col("bits")[i].alias(f"bits{i}_{name}") for i in range(BITS * _WORDS)]
+    """The set's size, and the longs of its packed bits as columns of their own, which a join condition reads fastest."""
+    return [F.col("n_shingles").alias(f"size_{name}"), *(F.col("bits")[i].alias(f"bits{i}_{name}") for i in range(_LONGS))]
 
 
-def _differences() -> Column:
-    """Signature entries in which the packed signatures of ``a`` and ``b`` differ: those with a difference in any plane."""
-    unequal = [F.col(f"bits{i}_a").bitwiseXOR(F.col(f"bits{i}_b")) for i in range(BITS * _WORDS)]
-    return reduce(Column.__add__, (F.bit_count(reduce(Column.bitwiseOR, unequal[word::_WORDS])) for word in range(_WORDS)))
+def _maybe_similar() -> Column:
+    """Whether the packed bits of ``a`` and ``b`` leave it open that the sets are similar enough."""
+    unequal = [F.col(f"bits{i}_a").bitwiseXOR(F.col(f"bits{i}_b")) for i in range(_LONGS)]
+    planes, parities = unequal[:_SIGNATURE_LONGS], unequal[_SIGNATURE_LONGS:]
+    # An entry of the signature differs if it does in any plane.
+    entries = reduce(Column.__add__, (F.bit_count(reduce(Column.bitwiseOR, planes[word::_WORDS])) for word in range(_WORDS)))
+    shingles = reduce(Column.__add__, map(F.bit_count, parities))
+    return (entries <= MAX_DIFFERENCES) & (
+        (100 + SIMILARITY) * shingles <= (100 - SIMILARITY) * (F.col("size_a") + F.col("size_b")))
 
 
 def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,7 +148,7 @@ def _leader_pairs(members: DataFrame, sets: DataFrame) -> DataFrame:
     led = join_groups(members.drop("n"), leaders, "key", "n", members.count()).filter("id <> leader")
     pairs = led.select(F.greatest("id", "leader").alias("a"), F.least("id", "leader").alias("b")).distinct()
     a, b = (sets.select(F.col("id").alias(name), *_bits(name)) for name in "ab")
-    return pairs.join(a, "a").join(b, "b").filter(_differences() <= MAX_DIFFERENCES).select("a", "b")
+    return pairs.join(a, "a").join(b, "b").filter(_maybe_similar()).select("a", "b")
 
 
 def _pairs_across(members: DataFrame, sets: DataFrame, labels: DataFrame) -> DataFrame:
@@ -144,7 +156,7 @@ def _pairs_across(members: DataFrame, sets: DataFrame, labels: DataFrame) -> Dat
     marked = cut_lineage(members.drop("n").join(labels, "id", "left").select("key", "id", F.coalesce("label", "id").alias("label")))
     mixed = cut_lineage(marked.groupBy("key").agg(
         F.count("*").alias("n"), F.min("label").alias("low"), F.max("label").alias("high")).filter("low < high").select("key", "n"))
-    found = join_groups(marked, mixed, "key", "n", marked.count()).join(sets.select("id", "keys", "bits"), "id")
+    found = join_groups(marked, mixed, "key", "n", marked.count()).join(sets.select("id", "n_shingles", "keys", "bits"), "id")
     found = found.withColumn("slot", F.array_position("keys", F.col("key")).cast("int")).filter("slot > 0")
     blocks = F.ceil(F.col("n") / BLOCK_ROWS).cast("int")
     own, every = F.pmod(F.xxhash64("id"), blocks).cast("int"), F.explode(F.sequence(F.lit(0), blocks - 1))
@@ -155,7 +167,7 @@ def _pairs_across(members: DataFrame, sets: DataFrame, labels: DataFrame) -> Dat
         return rows.withColumn(f"block_{other}", every).drop("n")
 
     return side("a", "b").join(side("b", "a"), ["key", "block_a", "block_b"]).filter(
-        (F.col("a") > F.col("b")) & (F.col("label_a") != F.col("label_b")) & (_differences() <= MAX_DIFFERENCES)
+        (F.col("a") > F.col("b")) & (F.col("label_a") != F.col("label_b")) & _maybe_similar()
         & ~F.arrays_overlap("earlier_a", "earlier_b")).select("a", "b")
 
 

@@ -6,6 +6,7 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 
 from aidlens.llm import exact_dedup, groups, near_dedup
@@ -81,6 +82,15 @@ def test_near_duplicates_match_all_pairs(spark, seed):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(i for i in sets if find(i) == i)
 
 
+def test_no_more_parities_than_shingles_differ():
+    rng = np.random.default_rng(3)
+    for common, own in [(0, 1), (60, 20), (300, 50), (4000, 900)]:
+        every = rng.integers(0, 2**63, common + 2 * own, dtype=np.uint64)
+        a, b = (near_dedup._signature(part)[1][near_dedup._SIGNATURE_LONGS :] for part in (every[: common + own], every[own:]))
+        unequal = sum(int(x).bit_count() for x in (a ^ b).view(np.uint64))
+        assert 0 < unequal <= 2 * own
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert exact_dedup.find_copies(docs).count() == exact_dedup.drop_copies(docs).count() == 0
