@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aidlens.llm.batches import map_batches
+
 ORDER = 3
 # Languages with less of the training text, and windows with less of their language's, are left out. Both bounds hold the
 # model's size down however large the corpus is: at most 10,000 languages, each with 100,000 windows per order.
@@ -137,7 +139,7 @@ class ContextTrees:
 def train(labelled: DataFrame) -> ContextTrees:
     """Context trees of all rows of ``labelled`` (lang, text); rows without a language or text do not count."""
     rows = labelled.filter("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text")
-    windows = rows.mapInArrow(_count, "lang string, code long, n long").groupBy("lang", "code").agg(F.sum("n").alias("n"))
+    windows = map_batches(rows, _count, "lang string, code long, n long").groupBy("lang", "code").agg(F.sum("n").alias("n"))
     shorter = F.explode(F.array(*(F.struct(F.lit(k).alias("k"), F.col("code").bitwiseAND(F.lit((1 << 8 * k) - 1)).alias("code"))
                                   for k in range(1, ORDER + 2)))).alias("window")
     counts = windows.select("lang", "n", shorter).groupBy("lang", "window").agg(F.sum("n").alias("n")).persist()
@@ -175,4 +177,4 @@ def identify(docs: DataFrame, trees: ContextTrees, text_col: str = "text") -> Da
                 [*others, "lang_pred", "score"])
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name != text_col)
-    return docs.mapInArrow(predict, f"{fields}, lang_pred string, score double")
+    return map_batches(docs, predict, f"{fields}, lang_pred string, score double")

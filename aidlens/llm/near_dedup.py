@@ -33,6 +33,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aidlens.llm import bloom
+from aidlens.llm.batches import map_batches
 from aidlens.llm.groups import components, join_groups, without_ids
 from aidlens.llm.shingles import mix, shingle_set
 from aidlens.session import cut_lineage
@@ -128,7 +129,7 @@ def _confirmed(texts: DataFrame, pairs: DataFrame) -> DataFrame:
     held = bloom.filter_of(ids.select(F.xxhash64("id").alias("h")), words)
     wanted = bloom.test(texts, held, words, F.xxhash64("doc_id"), "maybe").filter("maybe")
     of = lambda name: wanted.select(F.col("doc_id").alias(name), F.col("text").alias(f"text_{name}"))
-    return pairs.join(of("b"), "b").join(of("a"), "a").select("a", "b", "text_a", "text_b").mapInArrow(_confirm, "a long, b long")
+    return map_batches(pairs.join(of("b"), "b").join(of("a"), "a").select("a", "b", "text_a", "text_b"), _confirm, "a long, b long")
 
 
 def _members(sets: DataFrame) -> DataFrame:
@@ -179,7 +180,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     with nothing; of rows that repeat an id, any of the texts may count.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    rows = cut_lineage(texts.mapInArrow(_signatures, _SIGNATURE_SCHEMA))
+    rows = cut_lineage(map_batches(texts, _signatures, _SIGNATURE_SCHEMA))
     sets = cut_lineage(rows.filter("set_digest IS NOT NULL").groupBy("set_digest").agg(
         F.count("*").alias("copies"), F.min(F.struct("doc_id", "n_shingles", "keys", "bits")).alias("first")
     ).select("set_digest", "copies", F.col("first.doc_id").alias("id"), "first.n_shingles", "first.keys", "first.bits"))

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from aidlens.llm.batches import map_batches
 from aidlens.llm.words import OTHER, DistinctWords, token_ids, tokenizer
 from aidlens.session import cut_lineage
 
@@ -79,7 +80,7 @@ def pieces_of(docs: DataFrame, tokenizer_path: str, length: int = SEQUENCE_TOKEN
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)] or [pa.array([], pa.int64())] * 5, names)
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(cut, "doc_id long, start long, length long, ids_crc32 long, doc_tokens long")
+    return map_batches(rows, cut, "doc_id long, start long, length long, ids_crc32 long, doc_tokens long")
 
 
 def fill(counts: dict[int, int], capacity: int) -> dict[int, int]:

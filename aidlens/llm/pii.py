@@ -25,6 +25,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aidlens.llm.batches import map_batches
+
 KINDS = ("email", "ip", "card", "phone")
 Span = tuple[int, int]
 
@@ -174,8 +176,8 @@ def find(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Dat
                                              ["doc_id", *(f"n_{kind}" for kind in KINDS), "base_sha256", "spans", "n_disguised"])
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(scan, "doc_id long, n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, "
-                                 "spans string, n_disguised long")
+    return map_batches(rows, scan, "doc_id long, n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, "
+                                   "spans string, n_disguised long")
 
 
 def masked(text: str | None) -> str | None:
@@ -200,4 +202,4 @@ def mask(docs: DataFrame, text_col: str = "text") -> DataFrame:
             texts = pa.array([masked(text.as_py()) for text in batch.column(at)], batch.schema.field(at).type)
             yield batch.set_column(at, text_col, texts)
 
-    return docs.mapInArrow(rewrite, docs.schema)
+    return map_batches(docs, rewrite, docs.schema)

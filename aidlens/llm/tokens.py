@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aidlens.llm.batches import map_batches
 from aidlens.llm.words import OTHER, DistinctWords, token_ids, tokenizer
 from aidlens.session import cut_lineage
 
@@ -32,7 +33,7 @@ def word_table(docs: DataFrame, tokenizer_path: str, text_col: str = "text") ->
             ids = [token_ids(tokenizer_path, word) for word in batch.column("word").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("word"), pa.array(ids, pa.list_(pa.int32()))], ["word", "ids"])
 
-    return counts.filter(F.col("n") > total / TABLE_WORDS).select("word").mapInArrow(encode, "word string, ids array<int>")
+    return map_batches(counts.filter(F.col("n") > total / TABLE_WORDS).select("word"), encode, "word string, ids array<int>")
 
 
 def pieces(tokenizer_path: str) -> list[str]:
@@ -78,7 +79,7 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
                 ["doc_id", "n_tokens", *names])
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(encode, f"doc_id long, n_tokens long, {names[0]} string, {names[1]} string")
+    return map_batches(rows, encode, f"doc_id long, n_tokens long, {names[0]} string, {names[1]} string")
 
 
 def decode_ids(rows: DataFrame, tokenizer_path: str) -> DataFrame:

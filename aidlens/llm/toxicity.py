@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aidlens.llm.batches import map_batches
 from aidlens.session import cut_lineage
 
 SAMPLE_ROWS = 20_000
@@ -130,7 +131,7 @@ def fit(docs: DataFrame, labels: DataFrame, categories: list[str]) -> Chain:
     sizes = rows.agg(F.count("*"), *(F.coalesce(F.sum(c), F.lit(0)) for c in categories)).first()
     total, positive = sizes[0], dict(zip(categories, sizes[1:]))
     schema = ", ".join(f"`{c}` long" for c in ["code", "n", *categories])
-    counts = rows.mapInArrow(_labelled_windows(categories), schema).groupBy("code").agg(*(F.sum(c).alias(c) for c in ["n", *categories]))
+    counts = map_batches(rows, _labelled_windows(categories), schema).groupBy("code").agg(*(F.sum(c).alias(c) for c in ["n", *categories]))
     counts = cut_lineage(counts.filter(F.col("n") >= LEAST_DOCUMENTS))
     chosen: set[int] = set()
     for c in categories:
@@ -147,7 +148,7 @@ def fit(docs: DataFrame, labels: DataFrame, categories: list[str]) -> Chain:
                 "value", pa.array([value for _, value in found], pa.list_(pa.float64())))
 
     design = ", ".join(["doc_id long", *(f"`{c}` int" for c in categories), "at array<long>, value array<double>"])
-    found = rows.mapInArrow(project, design).toArrow().sort_by("doc_id")
+    found = map_batches(rows, project, design).toArrow().sort_by("doc_id")
     x = np.zeros((found.num_rows, 2 * len(features.codes)), np.float32)
     for i, (at, value) in enumerate(zip(found.column("at"), found.column("value"))):
         x[i, at.values.to_numpy()] = value.values.to_numpy()
@@ -178,7 +179,7 @@ def classify(docs: DataFrame, chain: Chain, id_col: str = "doc_id", text_col: st
                                              ["doc_id", *names, "rejected"])
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(predict, ", ".join(["doc_id long", *(f"`{n}` double" for n in names), "rejected boolean"]))
+    return map_batches(rows, predict, ", ".join(["doc_id long", *(f"`{n}` double" for n in names), "rejected boolean"]))
 
 
 def drop_toxic(docs: DataFrame, chain: Chain, text_col: str = "text") -> DataFrame:
@@ -190,4 +191,4 @@ def drop_toxic(docs: DataFrame, chain: Chain, text_col: str = "text") -> DataFra
             texts = batch.column(batch.schema.get_field_index(text_col))
             yield batch.filter(pa.array([shared.value.predict(text.as_py())[-1] < REJECT_FROM for text in texts], pa.bool_()))
 
-    return docs.mapInArrow(keep, docs.schema)
+    return map_batches(docs, keep, docs.schema)
