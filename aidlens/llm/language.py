@@ -4,6 +4,9 @@ For each language, a context tree holds how often each byte followed each contex
 of a byte is that of its longest known context, plus an escape for every longer context that has not seen it (escape
 method C). The statistics are frozen after training, so each four-byte window has one exact code length per language, and
 a text's language is the one that codes it in the fewest bits.
+
+Every labelled language and every window counts. A model that is small enough is broadcast; a larger one stays a table, and
+the texts' windows are joined with it.
 """
 
 from __future__ import annotations
@@ -12,16 +15,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aidlens.llm.batches import map_batches
 
 ORDER = 3
-# Languages with less of the training text, and windows with less of their language's, are left out. Both bounds hold the
-# model's size down however large the corpus is: at most 10,000 languages, each with 100,000 windows per order.
-LEAST_LANGUAGE = 1e-4
-LEAST_WINDOW = 1e-5
+# A model of up to this many code lengths (windows times languages, 4 bytes each) is broadcast.
+MOST_BROADCAST = 1 << 22
 UNKNOWN = "und"
 _BLOCK_BYTES = 1 << 20
 
@@ -44,6 +45,10 @@ def _windows(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return codes[inside], starts - ORDER * np.arange(len(texts))
 
 
+def _has_letters(text: str | None) -> bool:
+    return any(map(str.isalpha, text or ""))
+
+
 def _blocks(texts: list[str]) -> Iterator[slice]:
     """Consecutive slices of about a million characters; a longer text has one for itself."""
     start = size = 0
@@ -124,7 +129,7 @@ class ContextTrees:
     def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
         """For each text the language with the shortest code, and its share of the likelihood."""
         out: list[tuple[str, float]] = [(UNKNOWN, 0.0)] * len(texts)
-        which = [i for i, text in enumerate(texts) if text and self.languages and any(map(str.isalpha, text))]
+        which = [i for i, text in enumerate(texts) if self.languages and _has_letters(text)]
         known = [texts[i] for i in which]
         for block in _blocks(known):
             codes, starts = _windows(known[block])
@@ -136,36 +141,91 @@ class ContextTrees:
         return out
 
 
-def train(labelled: DataFrame) -> ContextTrees:
-    """Context trees of all rows of ``labelled`` (lang, text); rows without a language or text do not count."""
+class CodeTable:
+    """The same code lengths as a table, for models too large to broadcast.
+
+    A window's code length is 8 bits, plus the escapes of its contexts, plus what each known suffix of it saves against
+    escaping from there. So a text's code length is a sum of ``bits`` over its suffixes and contexts.
+    """
+
+    def __init__(self, counts: DataFrame):
+        """``counts``: lang, k, code and n, for the windows of each length k."""
+        context = Window.partitionBy("lang", "k", F.shiftright("code", 8))
+        sums = counts.select("*", F.sum("n").over(context).alias("total"), F.count("*").over(context).alias("kinds"))
+        known = sums.select("lang", "k", "code", F.expr("log2((total + kinds) / n)").alias("own"),
+                            F.expr("log2((total + kinds) / kinds)").alias("escape"))
+        shorter = known.select("lang", (F.col("k") + 1).alias("k"), F.col("code").alias("suffix"), F.col("own").alias("rest"))
+        suffix = F.expr("code & (shiftleft(1L, 8 * (k - 1)) - 1)")
+        saved = known.withColumn("suffix", suffix).join(shorter, ["lang", "k", "suffix"], "left").select(
+            "lang", "k", "code", (F.col("own") - F.col("escape") - F.coalesce("rest", F.lit(8.0))).alias("bits"))
+        escapes = known.select("lang", (-F.col("k")).alias("k"), F.shiftright("code", 8).alias("code"), F.col("escape").alias("bits"))
+        self.bits = saved.unionByName(escapes.dropDuplicates(["lang", "k", "code"])).checkpoint()
+
+    def identify(self, docs: DataFrame, text_col: str) -> DataFrame:
+        rows = docs.withColumn("_row", F.monotonically_increasing_id()).checkpoint()  # the numbers must stay the same
+        parts = map_batches(rows.select("_row", F.col(text_col).alias("text")), _suffixes, "_row long, k int, code long, n long")
+        sums = parts.join(self.bits, ["k", "code"]).groupBy("_row", "lang").agg(F.sum(F.col("n") * F.col("bits")).alias("bits"))
+        best = sums.groupBy("_row").agg(F.min(F.struct("bits", "lang")).alias("best"), F.collect_list("bits").alias("all"))
+        found = best.select("_row", F.col("best.lang").alias("_lang"), F.expr(
+            "1 / aggregate(all, 0D, (sum, x) -> sum + pow(2D, greatest(best.bits - x, -1000D)))").alias("_score"))
+        return rows.drop(text_col).join(found, "_row", "left").select(
+            *(f"`{name}`" for name in docs.columns if name != text_col),
+            F.coalesce("_lang", F.lit(UNKNOWN)).alias("lang_pred"), F.coalesce("_score", F.lit(0.0)).alias("score"))
+
+
+def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each text has each window of length k, and as -k each context of such windows."""
+    for batch in batches:
+        for row, text in zip(batch.column("_row").to_pylist(), batch.column("text").to_pylist()):
+            if not _has_letters(text):
+                continue
+            windows, times = np.unique(_windows([text])[0].astype(np.int64), return_counts=True)
+            for k in range(1, ORDER + 2):
+                for sign, codes in ((k, windows & ((1 << 8 * k) - 1)), (-k, windows >> 8 & ((1 << 8 * (k - 1)) - 1))):
+                    codes, place = np.unique(codes, return_inverse=True)
+                    n = np.bincount(place, times).astype(np.int64)
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(n), row, np.int64)), pa.array(np.full(len(n), sign, np.int32)),
+                                                      pa.array(codes), pa.array(n)], ["_row", "k", "code", "n"])
+
+
+def train(labelled: DataFrame) -> ContextTrees | CodeTable:
+    """The model of all rows of ``labelled`` (lang, text); rows without a language or text do not count."""
     rows = labelled.filter("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text")
     windows = map_batches(rows, _count, "lang string, code long, n long").groupBy("lang", "code").agg(F.sum("n").alias("n"))
     shorter = F.explode(F.array(*(F.struct(F.lit(k).alias("k"), F.col("code").bitwiseAND(F.lit((1 << 8 * k) - 1)).alias("code"))
                                   for k in range(1, ORDER + 2)))).alias("window")
-    counts = windows.select("lang", "n", shorter).groupBy("lang", "window").agg(F.sum("n").alias("n")).persist()
-    totals = counts.filter("window.k = 1").groupBy("lang").agg(F.sum("n").alias("total"))
-    whole = totals.agg(F.sum("total")).first()[0] or 0
-    totals = totals.filter(F.col("total") >= LEAST_LANGUAGE * whole)
-    kept = counts.join(F.broadcast(totals), "lang").filter(F.col("n") >= LEAST_WINDOW * F.col("total"))
-    table = kept.select("lang", "window.k", "window.code", "n").toArrow()
+    counts = windows.select("lang", "n", shorter).groupBy("lang", "window").agg(F.sum("n").alias("n"))
+    counts = counts.select("lang", "window.k", "window.code", "n").persist()
+    kinds, languages = counts.agg(F.approx_count_distinct(F.xxhash64("k", "code")), F.approx_count_distinct("lang")).first()
+    if kinds * languages > MOST_BROADCAST:
+        table = CodeTable(counts)
+        counts.unpersist()
+        return table
+    table = counts.toArrow()
     counts.unpersist()
+    by: dict[int, dict[str, tuple[np.ndarray, np.ndarray]]] = {k: {} for k in range(1, ORDER + 2)}
     if not table.num_rows:
         trees = ContextTrees.__new__(ContextTrees)
         trees.languages = []
         return trees
-    lang, k, code, n = (table.column(i).to_numpy() for i in range(4))
-    order = np.lexsort((code, lang.astype(str), k))
+    names = pa.concat_arrays(table.column("lang").chunks).dictionary_encode()
+    lang, (k, code, n) = names.indices.to_numpy(), (table.column(i).to_numpy() for i in (1, 2, 3))
+    order = np.lexsort((code, lang, k))
     lang, k, code, n = lang[order], k[order], code[order], n[order]
-    by = {i: {x: (code[at], n[at]) for x in set(lang) if len(at := np.flatnonzero((k == i) & (lang == x)))} for i in range(1, ORDER + 2)}
+    ends = [*(np.flatnonzero((np.diff(lang) != 0) | (np.diff(k) != 0)) + 1), len(k)]
+    for start, end in zip([0, *ends], ends):
+        by[int(k[start])][names.dictionary[lang[start]].as_py()] = code[start:end], n[start:end]
     return ContextTrees(by)
 
 
-def identify(docs: DataFrame, trees: ContextTrees, text_col: str = "text") -> DataFrame:
+def identify(docs: DataFrame, trees: ContextTrees | CodeTable, text_col: str = "text") -> DataFrame:
     """``docs`` without the text, with lang_pred and score (0 to 1) in its place.
 
     A text that is null or has no letter gets ``und`` and 0. Of languages that code a text equally well, the first by
     name wins.
     """
+    if isinstance(trees, CodeTable):
+        return trees.identify(docs, text_col)
     shared = docs.sparkSession.sparkContext.broadcast(trees)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -44,6 +44,23 @@ def test_language_of_odd_texts(spark):
     assert {r.lang_pred for r in language.identify(asked, language.train(train.limit(0))).collect()} == {"und"}
 
 
+def test_rare_languages_are_kept(spark):
+    train = spark.createDataFrame([("aa", "lorem ipsum dolor " * 200_000), ("bb", "zwei kurze worte " * 9)], "lang string, text string")
+    asked = spark.createDataFrame([(1, "dolor"), (2, "worte")], "doc_id long, text string")
+    assert {(r.doc_id, r.lang_pred) for r in language.identify(asked, language.train(train)).collect()} == {(1, "aa"), (2, "bb")}
+
+
+def test_large_language_models_give_the_same_result(spark, small_dir, monkeypatch):
+    docs = jobs.documents(spark, small_dir).select("doc_id", "lang", "text")
+    asked = docs.drop("lang").union(odd_table(spark).select("doc_id", "text"))
+    small = language.identify(asked, language.train(docs.filter("doc_id % 2 = 0")))
+    monkeypatch.setattr(language, "MOST_BROADCAST", 0)
+    large = language.identify(asked, language.train(docs.filter("doc_id % 2 = 0")))
+    assert large.columns == small.columns
+    pairs = list(zip(*(sorted(table.collect()) for table in (small, large)), strict=True))
+    assert all((a.doc_id, a.lang_pred) == (b.doc_id, b.lang_pred) and abs(a.score - b.score) < 0.01 for a, b in pairs)
+
+
 def test_tokens_equal_the_tokenizer(spark, small_dir):
     path = jobs.tokenizer_path(jobs.WORD_TOKENIZER)
     docs = odd_table(spark).select("doc_id", "text").union(jobs.documents(spark, small_dir).select(F.col("doc_id") + 1000, "text"))
