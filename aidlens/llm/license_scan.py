@@ -1,85 +1,119 @@
-"""Finding licence notices in texts: MinHash bands over overlapping windows, then exact containment, in DataFrame functions.
+"""Finding licences in texts: notices, file headers, full texts and SPDX lines, in DataFrame functions.
 
-A text's words, lower-cased and without punctuation, give three-word shingles. A window of ``2 * BLOCK`` shingles starts every
-``BLOCK`` shingles, so any run of ``BLOCK + 1`` shingles lies whole inside one. Each window has ``BANDS`` MinHash values, every one
-a band of its own. A notice of one shingle shares a band with its window with a probability of 1 - (3/4)^24 = 0.999, one
-of three or more with more than 0.999999. Templates that share a band with a text are then verified: a template counts if
-the text holds at least ``CONTAINED`` of its shingles.
+A text's words, lower-cased and without punctuation, give three-word shingles. They are joined with the templates' shingles,
+and a template counts if the text holds at least ``CONTAINED`` of its shingles. Licences often share most of their wording,
+so a template can also name a passage that tells it from its relatives and must occur word for word.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pathlib import Path
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-BLOCK = 2
-BANDS = 24
 CONTAINED = 0.9
 
-# Common short licence notices by SPDX identifier.
-NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "MIT": "Released under the MIT License",
-    "BSD-3-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted",
-    "GPL-2.0": "licensed under the GNU General Public License, version 2",
-    "GPL-3.0": "licensed under the GNU General Public License, version 3",
-    "LGPL-3.0": "licensed under the GNU Lesser General Public License, version 3",
-    "AGPL-3.0": "licensed under the GNU Affero General Public License, version 3",
-    "MPL-2.0": "subject to the terms of the Mozilla Public License, v. 2.0",
-    "CC0-1.0": "dedicated to the public domain under CC0 1.0 Universal",
-    "CC-BY-4.0": "Licensed under CC BY 4.0",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-    "all-rights-reserved": "All rights reserved",
+# Passages that must occur word for word, by SPDX identifier. Titles stand for full texts too.
+PASSAGES = {
+    "Apache-2.0": ["Licensed under the Apache License, Version 2.0", "Apache License Version 2.0, January 2004"],
+    "MIT": ["Released under the MIT License", "Licensed under the MIT License"],
+    "BSD-2-Clause": ["provided with the distribution. THIS SOFTWARE IS PROVIDED"],
+    "BSD-3-Clause": [f"provided with the distribution. {number}{clause}" for number in ("", "3. ", "c. ") for clause in (
+        "Neither the name", "The name of the author may not be used", "The names of its contributors may not be used")],
+    "BSD-4-Clause": ["All advertising materials mentioning features or use of this software must display the following acknowledgement"],
+    "ISC": ["with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies"],
+    "GPL-2.0": ["licensed under the GNU General Public License, version 2", "GNU General Public License Version 2, June 1991"],
+    "GPL-3.0": ["licensed under the GNU General Public License, version 3", "GNU General Public License Version 3, 29 June 2007"],
+    "LGPL-2.1": ["licensed under the GNU Lesser General Public License, version 2.1", "GNU Lesser General Public License Version 2.1, February 1999"],
+    "LGPL-3.0": ["licensed under the GNU Lesser General Public License, version 3", "GNU Lesser General Public License Version 3, 29 June 2007"],
+    "AGPL-3.0": ["licensed under the GNU Affero General Public License, version 3", "GNU Affero General Public License Version 3, 19 November 2007",
+                 "Remote Network Interaction; Use with the GNU General Public License"],
+    "MPL-2.0": ["subject to the terms of the Mozilla Public License, v. 2.0", "Mozilla Public License Version 2.0"],
+    "CC0-1.0": ["CC0 1.0 Universal"],
+    "CC-BY-4.0": ["Licensed under CC BY 4.0", "Attribution 4.0 International"],
+    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0", "Attribution-ShareAlike 4.0 International"],
+    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0", "Attribution-NonCommercial 4.0 International"],
+    "CC-BY-ND-4.0": ["Licensed under CC BY-ND 4.0", "Attribution-NoDerivatives 4.0 International"],
+    "CC-BY-NC-SA-4.0": ["Licensed under CC BY-NC-SA 4.0", "Attribution-NonCommercial-ShareAlike 4.0 International"],
+    "CC-BY-NC-ND-4.0": ["Licensed under CC BY-NC-ND 4.0", "Attribution-NonCommercial-NoDerivatives 4.0 International"],
+    "all-rights-reserved": ["All rights reserved"],
+}
+# The file headers of the GNU licences: the version stands after the publisher or before it.
+for _license, _name in (("GPL-2.0", "General"), ("GPL-3.0", "General"), ("LGPL-2.1", "Lesser General"), ("LGPL-3.0", "Lesser General"),
+                        ("AGPL-3.0", "Affero General")):
+    _version = _license.split("-")[1].removesuffix(".0")
+    _published = "as published by the Free Software Foundation"
+    PASSAGES[_license] += [f"GNU {_name} Public License {_published}, either version {_version} of the License",
+                           f"GNU {_name} Public License {_published}, version {_version} of the License",
+                           f"GNU {_name} Public License version {_version} {_published}"]
+
+# Longer wording, of which a tenth may differ. "BSD" is the sentence that all BSD licences share.
+WORDINGS = {
+    "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted",
+    "MIT": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation "
+           "files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, "
+           "modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software "
+           "is furnished to do so, subject to the following conditions: The above copyright notice and this permission notice shall be "
+           "included in all copies or substantial portions of the Software.",
 }
+# What tells a full text from its relatives; the Affero licence repeats most of the GPL.
+TELLING = {"GPL-3.0": "Use with the GNU Affero General Public License"}
+
+_SPDX_LINE = r"SPDX-License-Identifier:\s*(\(*[A-Za-z0-9.+-]+\)*(?:\s+(?:AND|OR|WITH)\s+\(*[A-Za-z0-9.+-]+\)*)*)"
 
 
 def notices(spark: SparkSession) -> DataFrame:
-    """The built-in templates: (license, text)."""
-    return spark.createDataFrame(list(NOTICES.items()), "license string, text string")
+    """The built-in templates: (license, text, telling), where ``telling`` is null or must occur word for word."""
+    rows = [(name, passage, passage) for name, passages in PASSAGES.items() for passage in passages]
+    rows += [(name, text, None) for name, text in WORDINGS.items()]
+    for path in sorted((Path(__file__).parent / "license_texts").glob("*.txt")):
+        rows.append((path.stem, path.read_text("utf-8"), TELLING.get(path.stem)))
+    return spark.createDataFrame(rows, "license string, text string, telling string")
 
 
 def _words(text: Column) -> Column:
-    return F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+")
+    return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), "")
 
 
-def _shingle(words: Column, at: Column) -> Column:
-    """Hash of the three words from ``at`` on, or null beyond the last three."""
-    run = [F.get(words, at + i) for i in range(3)]
-    return F.when(run[2].isNotNull(), F.xxhash64(*run))
+def _phrase(words: Column) -> Column:
+    return F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" "))
 
 
-def _banded(rows: DataFrame) -> DataFrame:
-    """``rows`` with a column ``words``, once per window and band: each band's smallest shingle hash.
-
-    Every band orders the hashes anew by an exclusive or with its own constant.
-    """
-    starts = F.explode(F.sequence(F.lit(0), F.size("words"), F.lit(BLOCK)))
-    windows = rows.withColumn("_start", starts)
-    windows = windows.select("*", *(_shingle(F.col("words"), F.col("_start") + i).alias(f"_s{i}") for i in range(2 * BLOCK)))
-    windows = windows.filter("_s0 IS NOT NULL")
-    masks = [F.xxhash64(F.lit(band)) for band in range(BANDS)]
-    lows = [F.least(*(F.col(f"_s{i}").bitwiseXOR(mask) for i in range(2 * BLOCK))) for mask in masks]
-    return windows.select(*rows.columns, F.explode(F.array(*lows)).alias("band"))
+def _shingles(words: Column) -> Column:
+    """Hashes of all runs of three words."""
+    starts = F.when(F.size(words) > 2, F.sequence(F.lit(0), F.size(words) - 3))
+    return F.array_distinct(F.transform(starts, lambda i: F.xxhash64(*(F.get(words, i + k) for k in range(3)))))
 
 
-def _all_shingles(words: Column) -> Column:
-    last = F.greatest(F.size(words) - 3, F.lit(0))
-    return F.array_compact(F.array_distinct(F.transform(F.sequence(F.lit(0), last), lambda i: _shingle(words, i))))
+def _declared(docs: DataFrame) -> DataFrame:
+    """The licences that SPDX lines name, without "only" and "or later"."""
+    lines = docs.filter(F.contains("text", F.lit("SPDX-License-Identifier:")))
+    lines = lines.select("doc_id", F.explode(F.regexp_extract_all("text", F.lit(_SPDX_LINE), F.lit(1))).alias("line"))
+    names = F.split(F.regexp_replace("line", r"\s+WITH\s+[^\s)]+|[()]", ""), r"\s+(?:AND|OR)\s+")
+    names = lines.select("doc_id", F.explode(names).alias("name"))
+    return names.select("doc_id", F.regexp_replace("name", r"(-only|-or-later|\+)$", "").alias("license"), F.lit(1.0).alias("contained"))
 
 
 def scan(docs: DataFrame, templates: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document and template found in it: doc_id, license, contained (the share of shingles found).
+    """One row per document and licence found in it: doc_id, license, contained (the share of shingles found).
 
-    ``templates`` (license, text) is a hand-kept list, small enough to broadcast. Templates and texts with fewer than three
-    words match nothing. Rows that repeat an id count as one document.
+    ``templates`` (license, text, telling) is a hand-kept list, small enough to broadcast, with any number of rows per
+    licence. Templates and texts with fewer than three words match nothing. SPDX lines count whatever licence they name.
+    Rows that repeat an id count as one document.
     """
-    parts = templates.select("license", F.regexp_replace("text", r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$", "").alias("text"))
-    parts = parts.select("license", _words(F.col("text")).alias("words"))
-    keys = _banded(parts).select("license", F.col("words").alias("template"), "band").distinct()
-    found = _banded(docs.select(F.col(id_col).alias("doc_id"), _words(F.col(text_col)).alias("words")))
-    hits = found.join(F.broadcast(keys), "band").dropDuplicates(["doc_id", "license"])
-    template = _all_shingles(F.col("template"))
-    shares = hits.select("doc_id", "license", template.alias("template"), _all_shingles(F.col("words")).alias("text"))
-    share = F.size(F.array_intersect("template", "text")) / F.size("template")
-    return shares.select("doc_id", "license", share.alias("contained")).filter(F.col("contained") >= CONTAINED)
+    docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    parts = templates.select("license", F.xxhash64("text").alias("template"), _words(F.col("text")).alias("words"),
+                             F.when(F.col("telling").isNotNull(), _phrase(_words(F.col("telling")))).alias("telling"))
+    passages = [row.telling for row in parts.select("telling").dropna().distinct().collect()]
+    parts = parts.select("license", "template", "telling", F.explode(_shingles(F.col("words"))).alias("shingle"))
+    parts = parts.withColumn("size", F.count("*").over(Window.partitionBy("license", "template")))
+
+    words = docs.select("doc_id", _words(F.col("text")).alias("words")).select("doc_id", "words", _phrase(F.col("words")).alias("phrase"))
+    told = F.array_compact(F.array(*(F.when(F.contains("phrase", F.lit(passage)), F.lit(passage)) for passage in passages)).cast("array<string>"))
+    # The passages are looked up before the explode, once per text: in the same select they would be for each shingle.
+    found = words.select("doc_id", "words", told.alias("told")).select("doc_id", "told", F.explode(_shingles(F.col("words"))).alias("shingle"))
+    hits = found.join(F.broadcast(parts), "shingle").filter("telling IS NULL OR array_contains(told, telling)")
+    shares = hits.groupBy("doc_id", "license", "template", "size").agg((F.count_distinct("shingle") / F.col("size")).alias("contained"))
+    rows = shares.filter(F.col("contained") >= CONTAINED).select("doc_id", "license", "contained").unionByName(_declared(docs))
+    return rows.groupBy("doc_id", "license").agg(F.max("contained").alias("contained"))

@@ -66,3 +66,24 @@ def test_license_notices_are_found_anywhere(spark):
     found = license_scan.scan(docs, license_scan.notices(spark))
     assert {(r.doc_id, r.license) for r in found.collect()} == {(0, "all-rights-reserved"), (1, "MIT"), (2, "CC-BY-NC-4.0"), (7, "GPL-3.0")}
     assert license_scan.scan(docs.limit(0), license_scan.notices(spark)).count() == 0
+
+
+def test_standard_license_wording_is_told_apart(spark):
+    gnu = ("This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU {}General Public License as published by\n"
+           "# the Free Software Foundation, either version {} of the License, or\n# (at your option) any later version.")
+    bsd = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions "
+           "are met:\n1. Redistributions of source code must retain the above copyright notice.\n2. Redistributions in binary form must reproduce "
+           "the above copyright notice in the documentation and/or other materials provided with the distribution.\n{}\nTHIS SOFTWARE IS PROVIDED BY")
+    full = {r.license: r.text for r in license_scan.notices(spark).collect() if len(r.text) > 5000}
+    cases = [(license_scan.WORDINGS["MIT"], {"MIT"}), (gnu.format("", 3), {"GPL-3.0"}), (gnu.format("", 2), {"GPL-2.0"}),
+             (gnu.format("Lesser ", 3), {"LGPL-3.0"}), (bsd.format(""), {"BSD", "BSD-2-Clause"}),
+             (bsd.format("3. Neither the name of the copyright holder nor"), {"BSD", "BSD-3-Clause"}),
+             ("/* SPDX-License-Identifier: MIT */", {"MIT"}),
+             ("# SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) OR BSD-2-Clause\nimport os", {"GPL-2.0", "BSD-2-Clause"}),
+             *((text[len(text) // 20:], {name}) for name, text in full.items())]
+    docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(cases)], "doc_id long, text string")
+    found = {i: set() for i in range(len(cases))}
+    for r in license_scan.scan(docs, license_scan.notices(spark)).collect():
+        found[r.doc_id].add(r.license)
+    assert len(full) == 7
+    assert found == {i: names for i, (_, names) in enumerate(cases)}
