@@ -13,8 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-PATH_PARTS = 3
-
 
 def intervals(events: DataFrame) -> DataFrame:
     """(entry, category, since, until) from events; ``until`` is exclusive, and null while the entry is active.
@@ -39,11 +37,11 @@ def _month(time: Column) -> Column:
 
 
 def entries_for(url: Column) -> Column:
-    """All entries that would cover ``url``: its host and parent domains, and its host with up to three path parts."""
+    """All entries that would cover ``url``: its host and parent domains, and its host with each leading part of the path."""
     labels = F.split(_host(url), r"\.")
     domains = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
     path = F.filter(F.split(F.lower(F.regexp_extract(url, r"//[^/?#]+/([^?#]*)", 1)), "/"), lambda part: part != "")
-    prefixes = F.transform(F.sequence(F.lit(1), F.lit(PATH_PARTS)), lambda n: F.concat_ws("/", _host(url), F.slice(path, 1, n)))
+    prefixes = F.transform(F.sequence(F.lit(1), F.greatest(F.size(path), F.lit(1))), lambda n: F.concat_ws("/", _host(url), F.slice(path, 1, n)))
     return F.when(_host(url) != "", F.array_distinct(F.concat(domains, prefixes)))
 
 

@@ -58,6 +58,13 @@ def test_urls_are_judged_by_the_entries_of_their_day(spark):
     assert url_filter.judge(captures, events.limit(0)).filter("blocked").count() == 0
 
 
+def test_urls_match_entries_with_long_paths(spark):
+    events = spark.createDataFrame([("deep.example/a/b/c/d/e", "spam", "add", day(1))], "entry string, category string, action string, changed_at timestamp")
+    urls = ["http://deep.example/a/b/c/d/e", "http://deep.example/a/b/c/d/e/f/g?q", "http://deep.example/a/b/c/d", "http://deep.example"]
+    captures = spark.createDataFrame([(i, url, day(2)) for i, url in enumerate(urls)], "page_id long, url string, fetched_at timestamp")
+    assert [r.blocked for r in url_filter.judge(captures, events).orderBy("page_id").collect()] == [True, True, False, False]
+
+
 def test_license_notices_are_found_anywhere(spark):
     filler = " ".join(f"word{i}" for i in range(5000))
     texts = [f"{filler}\nAll rights reserved.", f"(Released under the MIT-License) {filler}", f"{filler} licensed  UNDER CC BY\nNC 4.0 {filler}",
