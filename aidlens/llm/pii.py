@@ -9,8 +9,12 @@ kind's test are dropped without another try:
 * phone ``\+[0-9][\x20().0-9-]+[0-9]`` with 9 to 15 digits
 
 For disguises, transducers rewrite a copy of the text: look-alike letters and digits become ASCII, three or more spelled
-digits in a row become digits, and "(at)", "[dot]" or "name at host dot tld" become signs. Each rewrite records its place, so a match in
-the copy maps back to the exact source characters. A disguised match is added where no base match lies.
+digits in a row become digits, and bracketed or spoken signs, as in "name (at) host dot tld", become plain ones. Each rewrite
+records its place, so a match in the copy maps back to the exact source characters. A disguised match is added where no base
+match lies; a disguised e-mail address also takes the place of base matches that are parts of it.
+
+Every at and dot of a candidate can be plain, bracketed or spoken. Only a spoken at needs a disguised dot in its candidate:
+with plain dots alone, as in "read more at example.org", it is nearly always the preposition.
 """
 
 from __future__ import annotations
@@ -19,7 +23,7 @@ import hashlib
 import re
 import unicodedata
 from collections.abc import Iterator
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -83,8 +87,9 @@ _DIGIT_WORDS = dict(zip("zero one two three four five six seven eight nine".spli
 _DIGIT_WORD = "|".join(_DIGIT_WORDS)
 _SPELLED = re.compile(rf"(?i)\b(?:{_DIGIT_WORD})(?:[ -](?:{_DIGIT_WORD})){{2,}}\b")
 _SIGN = re.compile(r"(?i) ?(?:\((at|dot)\)|\[(at|dot)\]|\{(at|dot)\}) ?")
-_SPOKEN = re.compile(r"(?i)(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}( at )[A-Za-z0-9-]{1,63}(?: dot [A-Za-z0-9-]{1,63})+")
-_DOT = re.compile("(?i) dot ")
+_BRACKETED = r" ?(?:\((?:at|dot)\)|\[(?:at|dot)\]|\{(?:at|dot)\}) ?"
+_ANY_SIGN = re.compile(rf"(?i)[@.]| (?:at|dot) |{_BRACKETED}")
+_CHAIN = re.compile(rf"(?i)[A-Za-z0-9_%+-]++(?:(?:{_ANY_SIGN.pattern[4:]})[A-Za-z0-9_%+-]++)++")
 # A disguise needs one of these: a character beyond Latin, a bracketed sign, a spoken dot or a digit word.
 _HINT = re.compile(rf"(?i)[^\x00-ɏ‐-‧]|[(\[{{](?:at|dot)[)\]}}]| dot |\b(?:{_DIGIT_WORD})[ -](?:{_DIGIT_WORD})\b")
 
@@ -98,6 +103,27 @@ def _ascii(char: str) -> str:
     return plain if len(plain) == 1 and plain < "\x7f" else char
 
 
+def _spoken_signs(text: str) -> Iterator[tuple[int, int, str]]:
+    """The spoken signs in chains of words and signs, with the plain ones for them.
+
+    An at belongs to a host if a dot follows the next word. Of two such in a row, the first is a preposition.
+    """
+    for chain in _CHAIN.finditer(text):
+        signs = [(m.start(), m.end(), m[0].lower()) for m in _ANY_SIGN.finditer(text, *chain.span())]
+        if not any("dot" in sign for *_, sign in signs):
+            continue
+        later = False  # whether the next at has a host
+        for i in range(len(signs) - 1, -1, -1):
+            start, end, sign = signs[i]
+            if sign == " dot ":
+                yield start, end, "."
+            elif "at" in sign or sign == "@":
+                host = i + 1 < len(signs) and ("dot" in signs[i + 1][2] or signs[i + 1][2] == ".")
+                if sign == " at " and host and not later:
+                    yield start, end, "@"
+                later = host
+
+
 class Rewritten:
     """A text after rewrites, with the way back: each rewrite keeps its start in the copy and its source span."""
 
@@ -128,8 +154,7 @@ def disguised_spans(text: str) -> dict[str, list[Span]]:
     rewrites = [(m.start(), m.end(), new) for m in re.finditer("[^\x00-ɏ‐-‧]", text) if (new := _ascii(m[0])) != m[0]]
     plain = Rewritten(text, rewrites)  # one character for one: offsets stay
     second = [(m.start(), m.end(), "@" if (m[1] or m[2] or m[3]).lower() == "at" else ".") for m in _SIGN.finditer(plain.text)]
-    for m in _SPOKEN.finditer(plain.text):
-        second += [(*m.span(1), "@"), *((d.start(), d.end(), ".") for d in _DOT.finditer(plain.text, m.end(1), m.end()))]
+    second += _spoken_signs(plain.text)
     for m in _SPELLED.finditer(plain.text):
         words = list(re.finditer("[A-Za-z]+", m[0]))
         for i, word in enumerate(words):
@@ -151,7 +176,18 @@ def find_spans(text: str | None) -> tuple[dict[str, list[Span]], dict[str, list[
         for start, end in spans:
             covered[start:end] = b"\1" * (end - start)
     for kind, spans in hidden.items():
-        every[kind] = sorted([*every[kind], *(span for span in spans if not any(covered[slice(*span)]))])
+        new = [span for span in spans if not any(covered[slice(*span)])]
+        if kind == "email":
+            starts, replaced = [low for low, _ in base[kind]], set()
+            for start, end in spans:
+                first = bisect_left(starts, start)
+                parts = base[kind][first:bisect_left(starts, end)]
+                apart = not first or base[kind][first - 1][1] <= start
+                if parts and apart and parts[-1][1] <= end and parts != [(start, end)]:
+                    new.append((start, end))
+                    replaced.update(parts)
+            every[kind] = [span for span in every[kind] if span not in replaced]
+        every[kind] = sorted([*every[kind], *new])
     return base, every
 
 
@@ -169,7 +205,7 @@ def find(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Dat
                 base, every = find_spans(text.as_py())
                 sizes = [len(base[kind]) for kind in KINDS]
                 rows.append((*sizes, hashlib.sha256(_listed(base).encode()).hexdigest(), _listed(every),
-                             sum(map(len, every.values())) - sum(sizes)))
+                             sum(len(set(every[kind]) - set(base[kind])) for kind in KINDS)))
             columns = list(zip(*rows)) or [()] * 7
             types = [pa.int64()] * 4 + [pa.string()] * 2 + [pa.int64()]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, columns, types)],

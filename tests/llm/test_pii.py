@@ -54,6 +54,15 @@ def test_disguises_map_back_to_the_source():
     assert found("We met at noon (at home), one two people dot.") == set()
 
 
+def test_signs_are_disguised_independently():
+    for text in ("jane@example dot com", "jane (at) example dot com", "jane at example (dot) com", "jane dot doe at example dot com",
+                 "jane dot doe@example.com", "jane [dot] doe at example.com", "jane@mail.example dot com", "jane.doe at mail.example {dot} com"):
+        assert found(f"Write to: {text}, please") == {("email", text)}, text
+    assert found("reach me at jane.doe (at) example dot com") == {("email", "jane.doe (at) example dot com")}
+    assert found("host 192 dot 168.0 (dot) 1!") == {("ip", "192 dot 168.0 (dot) 1")}
+    assert found("Read more at www.example.com, or at noon connect the dot at home") == set()
+
+
 def test_table_result_and_masking(spark):
     rows = [(1, "a@b.cd and jo at mail dot org", "x"), (2, None, None), (3, "", "y"), (4, "9" * 200_000 + "a" * 200_000, None), (4, "none", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, spans string")
