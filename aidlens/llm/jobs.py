@@ -10,7 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aidlens.llm import exact_dedup, language, license_scan, near_dedup, packing, pii, tokens, top_k, toxicity
+from aidlens.llm import (exact_dedup, jaccard_join, language, lexical_search, license_scan, near_dedup, packing, pii,
+                         source_divergence, tokens, top_k, toxicity)
 
 EMBEDDING_STEPS = 64
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -84,3 +85,18 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near duplicates and whether it is the one that stays."""
     return near_dedup.near_duplicates(documents(spark, data_dir))
+
+
+def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group by shared word sequences: links are documents whose shingles agree to four fifths."""
+    return jaccard_join.linked_documents(documents(spark, data_dir))
+
+
+def source_word_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of a language differ in word use, pair by pair, and the words that mark each source."""
+    return source_divergence.audit(documents(spark, data_dir))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that rank highest for the words of each benchmark item."""
+    return lexical_search.search(documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"), 20)

@@ -27,6 +27,8 @@ LEAST_DOCUMENTS = 3
 FOLDS = 3
 REJECT_FROM = 0.5
 _WINDOW = 5
+# Characters of text whose windows are counted at once: they take some 50 times as many bytes.
+SLICE_LENGTH = 1 << 18
 
 
 def windows(text: str | None) -> np.ndarray:
@@ -109,9 +111,11 @@ def _labelled_windows(categories: list[str]):
         for batch in batches:
             texts = batch.column("text")
             labels = np.array([batch.column(c).to_pylist() for c in categories], np.float64)
-            for start in range(0, len(texts), 1000):
-                own = [np.unique(windows(text.as_py())) for text in texts[start : start + 1000]]
-                row = np.repeat(np.arange(start, start + len(own)), [len(o) for o in own])
+            slice_no = np.cumsum([len(text.as_py() or "") for text in texts]) // SLICE_LENGTH
+            starts = np.flatnonzero(np.diff(slice_no, prepend=-1))
+            for start, end in zip(starts, [*starts[1:], len(texts)]):
+                own = [np.unique(windows(text.as_py())) for text in texts[start:end]]
+                row = np.repeat(np.arange(start, end), [len(o) for o in own])
                 codes, place = np.unique(np.concatenate(own), return_inverse=True)
                 hits = [np.bincount(place, labels[i][row], len(codes)) for i in range(len(categories))]
                 columns = [codes.astype(np.int64), np.bincount(place, minlength=len(codes)), *hits]

@@ -15,7 +15,8 @@ from functools import lru_cache
 # Outside of printable ASCII and the Latin letters and signs up to U+024F, less number signs, no-break space, soft hyphen
 # and dotted capital I; or the start of a special token.
 OTHER = re.compile("[^\t\n\r\x20-\x7e\xa1-\xac\xae-\xb1\xb4-\xb8\xba\xbb\xbf-įı-ɏ]|<\\|")
-WORDS_IN_MEMORY = 1 << 19
+# A word takes some 300 bytes, and the table of a Python worker outlives its tasks.
+WORDS_IN_MEMORY = 1 << 17
 
 
 class DistinctWords(dict):
