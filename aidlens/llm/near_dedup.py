@@ -8,7 +8,7 @@ distinct set:
   of the four keys "chunk with one entry left out". At a similarity of 0.75 ten differences are expected, and about two
   pairs in a million share no key.
 * 4 bits of every minimum, stored as bit planes in 16 longs, let the join reject pairs by ``bit_count`` before any text is
-  read.
+  read. It allows for six standard deviations, which about one in 100 million pairs at the limit exceeds.
 * 1024 parities tell for each slot whether an odd number of shingles hash to it. Two sets differ in at least as many
   shingles as parities, so a pair with too many different parities is below the limit for certain. For sets of up to some
   1000 shingles this rejects nearly all pairs that are not similar enough.
@@ -44,9 +44,9 @@ CHUNKS, CHUNK_ENTRIES = 10, 4
 BITS = 4
 BLOCK_ROWS = 4096
 PARITIES = 1024
-# Four standard deviations above the differences expected at the similarity limit.
+# Six standard deviations above the differences expected at the similarity limit.
 _DIFFERS = (1 - SIMILARITY / 100) * (1 - 2**-BITS)
-MAX_DIFFERENCES = int(ENTRIES * _DIFFERS + 4 * (ENTRIES * _DIFFERS * (1 - _DIFFERS)) ** 0.5)
+MAX_DIFFERENCES = int(ENTRIES * _DIFFERS + 6 * (ENTRIES * _DIFFERS * (1 - _DIFFERS)) ** 0.5)
 
 _rng = np.random.default_rng(75)
 _FACTORS = _rng.integers(0, 2**32, ENTRIES, dtype=np.uint32) | np.uint32(1)

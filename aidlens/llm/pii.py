@@ -90,6 +90,8 @@ _SIGN = re.compile(r"(?i) ?(?:\((at|dot)\)|\[(at|dot)\]|\{(at|dot)\}) ?")
 _BRACKETED = r" ?(?:\((?:at|dot)\)|\[(?:at|dot)\]|\{(?:at|dot)\}) ?"
 _ANY_SIGN = re.compile(rf"(?i)[@.]| (?:at|dot) |{_BRACKETED}")
 _CHAIN = re.compile(rf"(?i)[A-Za-z0-9_%+-]++(?:(?:{_ANY_SIGN.pattern[4:]})[A-Za-z0-9_%+-]++)++")
+# An address that a plain country or short domain ending completes: a "dot" behind it is a word.
+_ENDED = re.compile(r"@[A-Za-z0-9.-]+\.[A-Za-z]{2,3}\Z")
 # A disguise needs one of these: a character beyond Latin, a bracketed sign, a spoken dot or a digit word.
 _HINT = re.compile(rf"(?i)[^\x00-ɏ‐-‧]|[(\[{{](?:at|dot)[)\]}}]| dot |\b(?:{_DIGIT_WORD})[ -](?:{_DIGIT_WORD})\b")
 
@@ -115,6 +117,8 @@ def _spoken_signs(text: str) -> Iterator[tuple[int, int, str]]:
         later = False  # whether the next at has a host
         for i in range(len(signs) - 1, -1, -1):
             start, end, sign = signs[i]
+            if sign == " dot " and _ENDED.search(text, chain.start(), start):
+                continue
             if sign == " dot ":
                 yield start, end, "."
             elif "at" in sign or sign == "@":
@@ -167,7 +171,7 @@ def disguised_spans(text: str) -> dict[str, list[Span]]:
 
 
 def find_spans(text: str | None) -> tuple[dict[str, list[Span]], dict[str, list[Span]]]:
-    """The base spans and all spans of a text, by kind and in order."""
+    """The base spans and all spans of a text, by kind and in order. Base spans stay beside wider disguised ones."""
     base = base_spans(text or "")
     every = {kind: list(spans) for kind, spans in base.items()}
     hidden = disguised_spans(text or "")
@@ -178,15 +182,13 @@ def find_spans(text: str | None) -> tuple[dict[str, list[Span]], dict[str, list[
     for kind, spans in hidden.items():
         new = [span for span in spans if not any(covered[slice(*span)])]
         if kind == "email":
-            starts, replaced = [low for low, _ in base[kind]], set()
+            starts = [low for low, _ in base[kind]]
             for start, end in spans:
                 first = bisect_left(starts, start)
                 parts = base[kind][first:bisect_left(starts, end)]
                 apart = not first or base[kind][first - 1][1] <= start
                 if parts and apart and parts[-1][1] <= end and parts != [(start, end)]:
                     new.append((start, end))
-                    replaced.update(parts)
-            every[kind] = [span for span in every[kind] if span not in replaced]
         every[kind] = sorted([*every[kind], *new])
     return base, every
 
@@ -196,7 +198,10 @@ def _listed(spans: dict[str, list[Span]]) -> str:
 
 
 def find(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: doc_id, base matches by kind, a hash of the base spans, all spans, and those disguised."""
+    """One row per document: doc_id, base matches by kind, a hash of the base spans, all spans, and those disguised.
+
+    A null text counts as empty and has none. Rows that repeat an id are scanned each for itself.
+    """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

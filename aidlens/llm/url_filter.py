@@ -29,7 +29,9 @@ def intervals(events: DataFrame) -> DataFrame:
 
 
 def _host(url: Column) -> Column:
-    return F.lower(F.regexp_extract(url, r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)", 1))
+    """The host in lower case, without the dot that a fully qualified name may end with."""
+    host = F.regexp_extract(url, r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)", 1)
+    return F.regexp_replace(F.lower(host), r"\.$", "")
 
 
 def _month(time: Column) -> Column:

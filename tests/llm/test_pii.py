@@ -57,12 +57,28 @@ def test_disguises_map_back_to_the_source():
 def test_signs_are_disguised_independently():
     for text in ("jane@example dot com", "jane (at) example dot com", "jane at example (dot) com", "jane dot doe at example dot com",
                  "jane dot doe@example.com", "jane [dot] doe at example.com", "jane@mail.example dot com", "jane.doe at mail.example {dot} com"):
-        assert found(f"Write to: {text}, please") == {("email", text)}, text
+        plain = {("email", m[0]) for m in re.finditer(PLAIN["email"], text)}
+        assert found(f"Write to: {text}, please") == {("email", text)} | plain, text
     assert found("reach me at jane.doe (at) example dot com") == {("email", "jane.doe (at) example dot com")}
     assert found("host 192 dot 168.0 (dot) 1!") == {("ip", "192 dot 168.0 (dot) 1")}
     assert found("Read more at www.example.com, or at noon connect the dot at home") == set()
 
 
+def test_base_spans_stay_beside_disguised_ones():
+    rng = random.Random(6)
+    parts = ["jane", "doe", "a1", "@", ".", " at ", " dot ", " (at) ", "[dot]", " ", "com", "192.168.0.1", "one two three", "о", ", "]
+    for _ in range(20000):
+        text = "".join(rng.choices(parts, k=rng.randrange(12)))
+        base, every = pii.find_spans(text)
+        assert all(set(base[kind]) <= set(every[kind]) for kind in base), text
+
+
+def test_words_after_a_complete_address_are_no_part_of_it():
+    assert found("Mail bob@example.com dot matrix printers") == {("email", "bob@example.com")}
+    assert pii.masked("Mail bob@example.com dot matrix printers") == "Mail <email> dot matrix printers"
+    assert pii.masked("Mail jane dot doe@mail.example dot com now") == "Mail <email> now"
+
+
 def test_table_result_and_masking(spark):
     rows = [(1, "a@b.cd and jo at mail dot org", "x"), (2, None, None), (3, "", "y"), (4, "9" * 200_000 + "a" * 200_000, None), (4, "none", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, spans string")

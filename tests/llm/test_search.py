@@ -46,7 +46,7 @@ def test_urls_are_judged_by_the_entries_of_their_day(spark):
         ("once.example", "spam", "add", day(7)), ("once.example", "spam", "remove", day(7)),
     ], "entry string, category string, action string, changed_at timestamp")
     pages = [("http://BAD.example/a", 9, False), ("http://www.bad.example:80/a?q", 10, True), ("https://u@bad.example", 39, True),
-             ("http://bad.example/", 40, False), ("http://a.b.bad.example/", 95, True), ("http://notbad.example/", 95, False),
+             ("http://bad.example/", 40, False), ("http://a.b.bad.example/", 95, True), ("http://bad.example./a", 95, True), ("http://notbad.example/", 95, False),
              ("http://ok.example/x/y/z", 20, True), ("http://ok.example/x", 20, False), ("http://once.example/", 8, False),
              (None, 20, False), ("", 20, False), ("no url", 20, False), ("http://bad.example/", None, False)]
     rows = [(i, url, None if n is None else day(n), "e") for i, (url, n, _) in enumerate(pages)]
