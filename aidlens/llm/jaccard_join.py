@@ -10,8 +10,9 @@ others it is enough to look at the rarest prefix shingles, because linked docume
 by such shingles form a cluster, and every link lies within a cluster.
 
 *Search.* A task holds the sets of a cluster and an inverted list per shingle. A query looks for the sets that are on at
-least T of its lists. DivideSkip merges only the short lists with a heap and then looks a set that is on enough of them up
-in the long ones, by binary search. Only components are wanted, so a document that has been reached leaves the lists.
+least T of its lists. DivideSkip merges only the short lists and then looks the sets that are on enough of them up in the
+long ones, by binary search. The merge counts entries per set in an array instead of popping a heap, which NumPy does some
+hundred times as fast. Only components are wanted, so a document that has been reached leaves the lists.
 
 *Large clusters* are divided into parts that fit in memory and all hold the same few pivots, which join what the parts find
 separately. Afterwards only documents outside the cluster's largest component are searched for in all of its parts.
@@ -21,7 +22,6 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterator
-from heapq import merge
 from itertools import groupby
 from math import log2
 
@@ -39,8 +39,8 @@ from aidlens.session import cut_lineage
 SIMILARITY = 80  # percent
 PART_SHINGLES = 1 << 21
 PIVOTS = 16
-# Cost of looking a set up in one list, against reading one entry in a merge.
-_LOOK_UP = 0.0085
+# Cost of a look-up in a long list, per halving, against that of merging an entry.
+_LOOK_UP = 16
 _SETS = "doc_id long, n_shingles long, set_digest binary, prefix array<long>"
 
 
@@ -75,9 +75,9 @@ class InvertedLists:
     """For every shingle of some sets the places of the sets that hold it, in ascending order."""
 
     def __init__(self, sets: list[np.ndarray], places: np.ndarray):
-        self.sizes = dict(zip(places.tolist(), (len(sets[i]) for i in places)))
+        self.held, self._sizes = len(places), np.array([len(own) for own in sets])
         shingles = np.concatenate([sets[i] for i in places] or [np.empty(0, np.uint64)])
-        owners = np.repeat(places, list(self.sizes.values()))
+        owners = np.repeat(places, self._sizes[places])
         order = np.argsort(shingles, kind="stable")
         self._owners = owners[order]
         self._shingles, starts = np.unique(shingles[order], return_index=True)
@@ -92,23 +92,16 @@ class InvertedLists:
         if len(at) < needed:
             return []
         lengths = self._bounds[at + 1] - self._bounds[at]
-        order = np.argsort(lengths, kind="stable")
+        order = np.argsort(lengths)
         long = min(needed - 1, int(needed / (_LOOK_UP * log2(max(2, lengths.max())) + 1)))
         lists = [self._owners[self._bounds[i] : self._bounds[i + 1]] for i in at[order]]
-        short, rest = lists[: len(lists) - long], lists[len(lists) - long :]
-        found = []
-        for place, run in groupby(merge(*(entries.tolist() for entries in short))):
-            common = sum(1 for _ in run)
-            if common < needed - long:
-                continue
-            for i, entries in enumerate(rest):
-                slot = entries.searchsorted(place)
-                common += bool(slot < len(entries) and entries[slot] == place)
-                if common + len(rest) - i - 1 < needed:
-                    break
-            if 100 * common >= SIMILARITY * (len(query) + self.sizes[place] - common):
-                found.append(place)
-        return found
+        merged = np.bincount(np.concatenate(lists[: len(lists) - long]))
+        places = np.flatnonzero(merged >= needed - long)
+        common = merged[places]
+        for entries in lists[len(lists) - long :] if len(places) else []:
+            slots = np.minimum(entries.searchsorted(places), len(entries) - 1)
+            common += entries[slots] == places
+        return places[100 * common >= SIMILARITY * (len(query) + self._sizes[places] - common)].tolist()
 
 
 def components_within(sets: list[np.ndarray]) -> list[int]:
@@ -120,7 +113,7 @@ def components_within(sets: list[np.ndarray]) -> list[int]:
             continue
         first[start], left, queue = start, left - 1, [start]
         while queue and left:
-            if left <= len(lists.sizes) // 2:
+            if left <= lists.held // 2:
                 lists = InvertedLists(sets, np.flatnonzero(np.array(first) < 0))
             for place in lists.search(sets[queue.pop()]):
                 if first[place] < 0:
