@@ -44,15 +44,17 @@ def raw_input_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def unmatched_recipients_of(china: DataFrame, controls: DataFrame) -> DataFrame:
-    """Recipients of the project records without any control row of the same name, with their records and aid."""
+def unmatched_recipients_of(china: DataFrame, named: DataFrame) -> DataFrame:
+    """Recipients of the project records that ``named`` does not list, with their records and aid."""
     totals = china.groupBy("recipient").agg(
         F.count(F.lit(1)).alias("n_records"), C.coalesce_zero(F.sum("chinaaid")).alias("chinaaid")
     )
-    return totals.join(controls.select("recipient").distinct(), "recipient", "left_anti")
+    return totals.join(named.select("recipient").distinct(), "recipient", "left_anti")
 
 
 def unmatched_recipients(spark: SparkSession, data_dir: str) -> DataFrame:
     """African recipients of the project records that find no control row in any year."""
     inputs = load_inputs(spark, data_dir)
-    return unmatched_recipients_of(inputs.china, inputs.controls)
+    # The corruption indicator drives the control panel: countries with a row of it have control rows.
+    named = inputs.governance.where(F.col("indicator") == "corruption").select(F.col("country_territory").alias("recipient"))
+    return unmatched_recipients_of(inputs.china, named)

@@ -10,9 +10,9 @@ task. Only the jobs that must return every merged row build that product; the ag
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +23,7 @@ from aidlens.functions import columns as C
 from aidlens.operators.joins import left_join, salted_fanout_join
 from aidlens.operators.reshape import unpivot_columns, year_columns
 from aidlens.session import cut_lineage, latest_finished, new_run_path, shared_path
+from aidlens.sources.published import read_published
 from aidlens.sources.raw import read_raw
 
 KEYS = ("recipient", "year")
@@ -189,7 +190,8 @@ def control_duplicates_of(controls: DataFrame) -> DataFrame:
 
 @dataclass
 class StudyInputs:
-    """The cleaned inputs of the study, each a lazy DataFrame.
+    """The cleaned inputs of the study, each a lazy DataFrame. ``raw`` gives a raw table by name; each is opened on first
+    use, so a job needs only the tables that it computes with.
 
     The control panel, small (countries times years) and reused by every merge and collapse, is checkpointed to the
     shared folder on first use, which keeps its seven-join lineage out of the later plans. So are the per-key
@@ -197,12 +199,31 @@ class StudyInputs:
     map-side partial aggregation, and every panel, cross-section and sector total is derived from those small tables.
     """
 
-    china: DataFrame
-    us_flows: DataFrame
-    us_sectors: DataFrame
-    governance: DataFrame
-    development: DataFrame
-    freedom: DataFrame
+    raw: Callable[[str], DataFrame]
+
+    @cached_property
+    def china(self) -> DataFrame:
+        return clean_china(self.raw("china_projects"))
+
+    @cached_property
+    def us_flows(self) -> DataFrame:
+        return clean_us_flows(self.raw("oecd_flows"))
+
+    @cached_property
+    def us_sectors(self) -> DataFrame:
+        return clean_us_sectors(self.raw("crs_sector_flows"))
+
+    @cached_property
+    def governance(self) -> DataFrame:
+        return governance_long_of(self.raw("governance_wide"))
+
+    @cached_property
+    def development(self) -> DataFrame:
+        return development_long_of(self.raw("wdi_wide"))
+
+    @cached_property
+    def freedom(self) -> DataFrame:
+        return freedom_long_of(self.raw("freedom_scores"))
 
     @cached_property
     def controls(self) -> DataFrame:
@@ -239,15 +260,8 @@ class StudyInputs:
 
 
 def load_inputs(spark: SparkSession, data_dir: str) -> StudyInputs:
-    """Read and clean the six raw tables of ``data_dir``."""
-    return StudyInputs(
-        china=clean_china(read_raw(spark, data_dir, "china_projects")),
-        us_flows=clean_us_flows(read_raw(spark, data_dir, "oecd_flows")),
-        us_sectors=clean_us_sectors(read_raw(spark, data_dir, "crs_sector_flows")),
-        governance=governance_long_of(read_raw(spark, data_dir, "governance_wide")),
-        development=development_long_of(read_raw(spark, data_dir, "wdi_wide")),
-        freedom=freedom_long_of(read_raw(spark, data_dir, "freedom_scores")),
-    )
+    """The cleaned raw tables of ``data_dir``."""
+    return StudyInputs(lambda name: read_raw(spark, data_dir, name))
 
 
 # ---------------------------------------------------------------------------------------------------------------
@@ -286,8 +300,11 @@ def write_analysis_table(spark: SparkSession, data_dir: str, path: str | None =
     """Run the whole preparation job on ``data_dir``: write the analysis table and the recipient-years with more than
     one control row beside it. Without ``path`` each run gets a new folder, so results of earlier runs stay readable and a
     stopped run is never taken for the table. A given path must not exist yet. Returns the table's path."""
-    target = path or new_run_path(spark, "analysis_table") + "/table"
-    inputs = load_inputs(spark, data_dir)
+    return write_analysis_table_of(load_inputs(spark, data_dir), path or new_run_path(spark, "analysis_table") + "/table")
+
+
+def write_analysis_table_of(inputs: StudyInputs, target: str) -> str:
+    """Write the analysis table of ``inputs`` to ``target``, which must not exist yet, and return that path."""
     control_duplicates_of(inputs.controls).write.parquet(target + "_control_duplicates")
     analysis_table_of(inputs).write.parquet(target)
     return target
@@ -346,6 +363,12 @@ def donor_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return donor_merge_of(load_inputs(spark, data_dir))
 
 
+def analysis_table_from_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the preparation job on the thirteen published files in ``folder`` and return the analysis table as written."""
+    inputs = StudyInputs(lambda name: read_published(spark, folder, name))
+    return read_analysis_table(spark, write_analysis_table_of(inputs, new_run_path(spark, "analysis_table") + "/table"))
+
+
 def prepare_analysis_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the preparation job and return the analysis table as written."""
     return read_analysis_table(spark, write_analysis_table(spark, data_dir))
