@@ -1,31 +1 @@
 """Column expressions of the study (trimming, number parsing, sector groups, shares)."""
-
-from aidlens.functions.columns import (
-    coalesce_zero,
-    fold_us_sector,
-    is_decimal_text,
-    lookup,
-    mapped_sector_codes,
-    nan_to_null,
-    scale_units,
-    sector_group,
-    share_percent,
-    to_number,
-    to_year,
-    trimmed,
-)
-
-__all__ = [
-    "coalesce_zero",
-    "fold_us_sector",
-    "is_decimal_text",
-    "lookup",
-    "mapped_sector_codes",
-    "nan_to_null",
-    "scale_units",
-    "sector_group",
-    "share_percent",
-    "to_number",
-    "to_year",
-    "trimmed",
-]

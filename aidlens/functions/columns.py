@@ -72,10 +72,6 @@ def sector_group(code: str | Column) -> Column:
     return lookup(code, {c: group for group, codes in study.SECTOR_GROUPS.items() for c in codes})
 
 
-def mapped_sector_codes() -> list[int]:
-    return sorted(c for codes in study.SECTOR_GROUPS.values() for c in codes)
-
-
 def fold_us_sector(code: str | Column) -> Column:
     """Donor-side sector code with trade code 331 folded into 330; null stays null."""
     column = col_of(code)

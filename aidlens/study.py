@@ -66,10 +66,6 @@ DONOR_LABELS = {"usaid": "United States", "chinaaid": "China"}
 # Years of the early cross-section used as a subsample check.
 EARLY_YEARS = (2013, 2017)
 
-# Local regression settings of the trend charts.
-LOESS_SPAN = 0.75
-LOESS_GRID_POINTS = 80
-
 # Model labels.
 MODEL_H1 = "h1"
 MODEL_H1_EARLY = "h1_early"
