@@ -1,8 +1,9 @@
 """Exact top-k search by inner product: a ball tree per shard, searched by branch and bound.
 
-Every ball has a centre c and a radius r, so a query q scores at most q.c + |q| r inside it. A shard's search visits its
-leaves in order of that bound and stops once a bound lies below the k-th best score so far. The first pass searches one
-shard per query; its k-th score is shared with the second pass over all other shards, most of whose balls it rules out.
+Every ball has a centre c and a radius r, so a query q scores at most q.c + |q| r inside it. A search starts at the root
+ball, always opens the ball with the highest bound next, and stops once that bound lies below the k-th best score so far.
+In the first pass every query searches one shard. Its k-th score is shared with the second pass over all other shards,
+which rules out many of their balls, and whole shards by their root.
 """
 
 from __future__ import annotations
@@ -17,45 +18,66 @@ from pyspark.sql import functions as F
 from aidlens.session import cut_lineage
 
 SHARD_ROWS = 16_384
-QUERY_BLOCK = 2_048
+QUERY_BLOCK = 4_096
 LEAF_ROWS = 128
 _FOUND = "query_id long, vec_id long, score double"
 
 
 class BallTree:
-    """Vectors halved along their widest direction until at most ``LEAF_ROWS`` are left."""
+    """Vectors halved along the direction of their farthest one until at most ``LEAF_ROWS`` are left.
+
+    Node 0 is the root. ``children`` holds the numbers of both halves of a node, and ``leaves`` the rows of the others.
+    """
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         self.ids, self.vectors = ids, vectors
-        self.leaves: list[np.ndarray] = []
-        open_nodes = [np.arange(len(ids))]
-        while open_nodes:
-            rows = open_nodes.pop()
-            own = vectors[rows]
-            if len(rows) > LEAF_ROWS and (spread := own.var(axis=0)).any():
-                far = own[np.argmax(((own - own.mean(axis=0)) ** 2).sum(axis=1))]
-                order = np.argsort((own - own.mean(axis=0)) @ (far - own.mean(axis=0)) if spread.max() else rows, kind="stable")
-                open_nodes += [rows[order[: len(rows) // 2]], rows[order[len(rows) // 2 :]]]
-            else:
-                self.leaves += [rows[i : i + LEAF_ROWS] for i in range(0, len(rows), LEAF_ROWS)]
-        self.centres = np.array([vectors[rows].mean(axis=0) for rows in self.leaves])
-        self.radii = np.array([np.sqrt(((vectors[rows] - c) ** 2).sum(axis=1).max()) for rows, c in zip(self.leaves, self.centres)])
+        self.children: dict[int, tuple[int, int]] = {}
+        self.leaves: dict[int, np.ndarray] = {}
+        balls: list[tuple[np.ndarray, float]] = []
+        nodes = [np.arange(len(ids))]
+        for node, rows in enumerate(nodes):  # grows as nodes are split
+            centre = vectors[rows].mean(axis=0)
+            away = vectors[rows] - centre
+            distances = (away**2).sum(axis=1)
+            balls.append((centre, float(np.sqrt(distances.max()))))
+            if len(rows) <= LEAF_ROWS:
+                self.leaves[node] = rows
+                continue
+            order = np.argsort(away @ away[distances.argmax()], kind="stable")
+            self.children[node] = len(nodes), len(nodes) + 1
+            nodes += np.array_split(rows[order], 2)
+        self.centres, self.radii = np.array([c for c, _ in balls]), np.array([r for _, r in balls])
+        self.bounds_taken = 0
+
+    def _bounds(self, nodes: list[int], queries: np.ndarray) -> np.ndarray:
+        """The highest score that each query can have in each node's ball."""
+        self.bounds_taken += len(nodes) * len(queries)
+        bounds = queries @ self.centres[nodes].T + np.linalg.norm(queries, axis=1)[:, None] * self.radii[nodes]
+        return bounds + 1e-9 * (1 + np.abs(bounds))  # rounding must not rule a ball out
 
     def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int, floor: np.ndarray) -> Iterator[tuple]:
         """For each query the (score, vec_id) pairs that can be among its k best; ``floor``: a k-th score known before."""
-        bounds = queries @ self.centres.T + np.linalg.norm(queries, axis=1)[:, None] * self.radii
-        bounds += 1e-9 * (1 + np.abs(bounds))  # rounding must not rule a ball out
-        order = np.argsort(-bounds, axis=1)
         best_scores = np.full((len(queries), k), -np.inf)
         best_ids = np.full((len(queries), k), np.iinfo(np.int64).max)
+        waiting = np.full((len(queries), len(self.radii)), -np.inf)  # bounds of the balls that a query can open next
+        waiting[:, [0]] = self._bounds([0], queries)
         active = np.arange(len(queries))
-        for step in range(len(self.leaves)):
-            active = active[bounds[active, order[active, step]] >= np.maximum(best_scores[active, -1], floor[active])]
+        while True:
+            nodes = waiting[active].argmax(axis=1)
+            bounds = waiting[active, nodes]
+            going = (bounds > -np.inf) & (bounds >= np.maximum(best_scores[active, -1], floor[active]))
+            active, nodes = active[going], nodes[going]
             if not len(active):
                 break
-            leaf_of = order[active, step]
-            for leaf in np.unique(leaf_of):
-                who, rows = active[leaf_of == leaf], self.leaves[leaf]
+            waiting[active, nodes] = -np.inf
+            order = np.argsort(nodes, kind="stable")
+            for at in np.split(order, np.flatnonzero(np.diff(nodes[order])) + 1):
+                who, node = active[at], int(nodes[at[0]])
+                if node in self.children:
+                    halves = list(self.children[node])
+                    waiting[np.ix_(who, halves)] = self._bounds(halves, queries[who])
+                    continue
+                rows = self.leaves[node]
                 scores = queries[who] @ self.vectors[rows].T
                 ids = np.broadcast_to(self.ids[rows], scores.shape)
                 scores = np.where(ids == query_ids[who, None], -np.inf, scores)
@@ -88,23 +110,28 @@ def top_k(rows: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` rows with the highest inner product for each query: query_id, rank (from 1), vec_id, score.
 
     Both tables have (vec_id, vector). Ties go to the smaller vec_id, and a query's own row is no candidate. Vectors that
-    are null, empty, or hold a null or non-finite component take no part; all others have one length.
+    are null, empty, or hold a null or non-finite component take no part; all others have one length. Each vec_id names one
+    row: of rows that share one, the queries' results are ranked together.
     """
     finite = F.expr("size(vector) > 0 AND forall(vector, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('Infinity'))")
     rows = cut_lineage(rows.select("vec_id", F.col("vector").cast("array<double>")).filter(finite))
     queries = cut_lineage(queries.select(F.col("vec_id").alias("query_id"), F.col("vector").cast("array<double>")).filter(finite))
-    shard_count = -(-rows.count() // SHARD_ROWS) or 1
-    block_count = -(-queries.count() // QUERY_BLOCK) or 1
+    shard_count, query_count = -(-rows.count() // SHARD_ROWS) or 1, queries.count()
     placed = rows.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shard_count)).cast("int"))
-    placed = placed.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(block_count - 1))))
-    asked = queries.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(block_count)).cast("int"))
-    home = asked.withColumn("shard", F.pmod(F.col("block"), F.lit(shard_count)).cast("int"))
+    homes = queries.withColumn("home", F.pmod(F.xxhash64("query_id"), F.lit(shard_count)).cast("int"))
+
+    def search(asked: DataFrame, queries_a_shard: int) -> DataFrame:
+        """Search the shards in blocks of queries; a shard's rows go to each of its blocks."""
+        blocks = -(-queries_a_shard // QUERY_BLOCK) or 1
+        block = F.pmod(F.xxhash64("query_id", F.lit("block")), F.lit(blocks)).cast("int")
+        copies = placed.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        return _search(copies, asked.withColumn("block", block), k)
 
-    first = cut_lineage(_search(placed, home.withColumn("floor", F.lit(float("-inf"))), k))
+    first = cut_lineage(search(homes.withColumnRenamed("home", "shard").withColumn("floor", F.lit(float("-inf"))), query_count // shard_count))
     floors = first.groupBy("query_id").agg(F.min("score").alias("low"), F.count("*").alias("n"))
     floor = F.when(F.col("n") >= k, F.col("low")).otherwise(float("-inf")).alias("floor")
-    known = home.join(floors, "query_id", "left").select("query_id", "vector", "block", F.col("shard").alias("home"), floor)
+    known = homes.join(floors, "query_id", "left").select("query_id", "vector", "home", floor)
     others = known.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shard_count - 1)))).filter("shard <> home").drop("home")
-    found = first.unionByName(_search(placed, others, k))
+    found = first.unionByName(search(others, query_count))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id"))
     return found.withColumn("rank", rank).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
