@@ -1,18 +1,30 @@
 """Finding licences in texts: notices, file headers, full texts and SPDX lines, in DataFrame functions.
 
-A text's words, lower-cased and without punctuation, give three-word shingles. They are joined with the templates' shingles,
-and a template counts if the text holds at least ``CONTAINED`` of its shingles. Licences often share most of their wording,
-so a template can also name a passage that tells it from its relatives and must occur word for word.
+A text's words, lower-cased and without punctuation, give three-word shingles. A licence can stand anywhere in a long text,
+so every template is looked for in overlapping windows of one and a half times its own length, one of which holds it whole.
+
+MinHash bands retrieve the windows. A band is the template's least shingle under each of ``BAND_ROWS`` hash functions, and a
+window is retrieved if it holds all of them for one of the ``BANDS``. The window's own least shingles do not matter, so the
+words around a licence cannot hide it: a window that holds a share c of the template is missed with probability
+(1 - c ** BAND_ROWS) ** BANDS, or one in 600,000 for 0.9, and never if it holds all.
+
+Then the retrieved windows alone are read again, and a template counts if one of them holds at least ``CONTAINED`` of its
+shingles. Licences often share most of their wording, so a template can also name a passage that tells it from its relatives
+and must occur word for word.
 """
 
 from __future__ import annotations
 
 from pathlib import Path
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aidlens.llm import bloom
+from aidlens.session import cut_lineage
+
 CONTAINED = 0.9
+BANDS, BAND_ROWS = 8, 2
 
 # Passages that must occur word for word, by SPDX identifier. Titles stand for full texts too.
 PASSAGES = {
@@ -81,9 +93,29 @@ def _phrase(words: Column) -> Column:
 
 
 def _shingles(words: Column) -> Column:
-    """Hashes of all runs of three words."""
+    """Hashes of all runs of three words, in order."""
     starts = F.when(F.size(words) > 2, F.sequence(F.lit(0), F.size(words) - 3))
-    return F.array_distinct(F.transform(starts, lambda i: F.xxhash64(*(F.get(words, i + k) for k in range(3)))))
+    return F.transform(starts, lambda i: F.xxhash64(*(F.get(words, i + k) for k in range(3))))
+
+
+def _bands(parts: DataFrame) -> DataFrame:
+    """One row per shingle of a template's bands: template, step, band (its shingles) and shingle."""
+    def least(function: int) -> Column:
+        return F.array_min(F.transform("shingles", lambda x: F.struct(F.xxhash64(x, F.lit(function)).alias("hash"), x.alias("x"))))["x"]
+
+    bands = [F.array_sort(F.array_distinct(F.array(*(least(band * BAND_ROWS + row) for row in range(BAND_ROWS))))) for band in range(BANDS)]
+    rows = parts.select("template", "step", F.explode(F.array_distinct(F.array(*bands))).alias("band"))
+    return rows.select("*", F.explode("band").alias("shingle"))
+
+
+def _retrieve(texts: DataFrame, parts: DataFrame) -> DataFrame:
+    """The windows that may hold a template: doc_id, template, window (its number) and step (words between two windows)."""
+    found = texts.select("doc_id", F.posexplode(_shingles(F.col("words"))).alias("at", "shingle"))
+    hits = found.join(F.broadcast(_bands(parts)), "shingle")
+    last = F.floor(F.col("at") / F.col("step")).cast("int")
+    windows = hits.select("doc_id", "template", "step", "band", "shingle", F.explode(F.sequence(F.greatest(last - 2, F.lit(0)), last)).alias("window"))
+    whole = windows.groupBy("doc_id", "template", "step", "window", "band").agg(F.count_distinct("shingle").alias("n"))
+    return whole.filter(F.col("n") == F.size("band")).select("doc_id", "template", "step", "window").distinct()
 
 
 def _declared(docs: DataFrame) -> DataFrame:
@@ -103,17 +135,23 @@ def scan(docs: DataFrame, templates: DataFrame, id_col: str = "doc_id", text_col
     Rows that repeat an id count as one document.
     """
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    parts = templates.select("license", F.xxhash64("text").alias("template"), _words(F.col("text")).alias("words"),
+    texts = docs.select("doc_id", _words(F.col("text")).alias("words"))
+    parts = templates.select("license", F.xxhash64("license", "text", "telling").alias("template"), _words(F.col("text")).alias("words"),
                              F.when(F.col("telling").isNotNull(), _phrase(_words(F.col("telling")))).alias("telling"))
-    passages = [row.telling for row in parts.select("telling").dropna().distinct().collect()]
-    parts = parts.select("license", "template", "telling", F.explode(_shingles(F.col("words"))).alias("shingle"))
-    parts = parts.withColumn("size", F.count("*").over(Window.partitionBy("license", "template")))
-
-    words = docs.select("doc_id", _words(F.col("text")).alias("words")).select("doc_id", "words", _phrase(F.col("words")).alias("phrase"))
-    told = F.array_compact(F.array(*(F.when(F.contains("phrase", F.lit(passage)), F.lit(passage)) for passage in passages)).cast("array<string>"))
-    # The passages are looked up before the explode, once per text: in the same select they would be for each shingle.
-    found = words.select("doc_id", "words", told.alias("told")).select("doc_id", "told", F.explode(_shingles(F.col("words"))).alias("shingle"))
-    hits = found.join(F.broadcast(parts), "shingle").filter("telling IS NULL OR array_contains(told, telling)")
-    shares = hits.groupBy("doc_id", "license", "template", "size").agg((F.count_distinct("shingle") / F.col("size")).alias("contained"))
-    rows = shares.filter(F.col("contained") >= CONTAINED).select("doc_id", "license", "contained").unionByName(_declared(docs))
+    parts = cut_lineage(parts.filter(F.size("words") > 2).select(
+        "license", "template", "telling", F.ceil(F.size("words") / 2).cast("int").alias("step"), F.array_distinct(_shingles(F.col("words"))).alias("shingles")))
+
+    retrieved = cut_lineage(_retrieve(texts, parts))
+    windows = retrieved.groupBy("doc_id").agg(F.collect_list(F.struct("template", "step", "window")).alias("windows"))
+    key, ids = F.xxhash64("doc_id"), retrieved.select("doc_id").distinct()
+    size = bloom.word_count(ids.count())
+    # Only texts with a retrieved window are shuffled to their windows.
+    texts = bloom.test(texts, bloom.filter_of(ids.select(key), size), size, key, "held").filter("held").drop("held")
+    windows = windows.withColumnRenamed("doc_id", "id")
+    asked = texts.join(windows, F.col("doc_id").eqNullSafe(F.col("id"))).select("doc_id", F.explode(F.transform("windows", lambda w: F.struct(
+        w["template"].alias("template"), F.slice("words", w["window"] * w["step"] + 1, w["step"] * 3).alias("words")))).alias("asked"))
+    asked = asked.select("doc_id", "asked.*").join(F.broadcast(parts), "template")
+    asked = asked.filter(F.col("telling").isNull() | F.contains(_phrase(F.col("words")), F.col("telling")))
+    shares = asked.select("doc_id", "license", (F.size(F.array_intersect("shingles", _shingles(F.col("words")))) / F.size("shingles")).alias("contained"))
+    rows = shares.filter(F.col("contained") >= CONTAINED).unionByName(_declared(docs))
     return rows.groupBy("doc_id", "license").agg(F.max("contained").alias("contained"))

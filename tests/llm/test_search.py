@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import re
 from datetime import datetime
 
 import numpy as np
 import pytest
 
-from aidlens.llm import license_scan, top_k, url_filter
+from aidlens.llm import jobs, license_scan, top_k, url_filter
 
 
 @pytest.mark.parametrize("shard_rows", [16_384, 150])
@@ -29,6 +30,32 @@ def test_top_k_matches_brute_force(spark, monkeypatch, shard_rows):
         assert [best[r + 1] for r in range(20)] == [(i, scores[q, i]) for i in order]
 
 
+def test_ball_tree_rules_out_inner_balls():
+    rng = np.random.default_rng(5)
+    vectors = rng.normal(size=(40, 8)).repeat(400, axis=0) * 10 + rng.normal(size=(16_000, 8))  # 40 clusters
+    tree, asked = top_k.BallTree(np.arange(16_000), vectors), np.arange(0, 16_000, 100)
+    found = {q: (ids.tolist(), scores) for q, ids, scores in tree.search(asked, vectors[asked], 20, np.full(len(asked), -np.inf))}
+    scores = vectors[asked] @ vectors.T
+    scores[np.arange(len(asked)), asked] = -np.inf
+    assert all(found[q][0] == np.argsort(-own)[:20].tolist() for q, own in zip(asked, scores))
+    assert tree.bounds_taken < len(asked) * len(tree.leaves)
+    tree.bounds_taken = 0
+    assert not list(tree.search(asked, vectors[asked], 20, np.full(len(asked), 1e9)))
+    assert tree.bounds_taken == len(asked)  # the root alone rules the tree out
+
+
+def test_top_k_of_embeddings_in_steps(spark, small_dir):
+    rows = {r.vec_id: np.floor(np.array(r.embedding, np.float64) * 64) for r in spark.read.parquet(f"{small_dir}/embeddings.parquet").collect()
+            if r.embedding and all(x is not None and np.isfinite(x) for x in r.embedding)}
+    ids = np.array(sorted(rows))
+    vectors, expected = np.array([rows[i] for i in ids]), set()
+    for q in ids[ids % 20 == 0]:
+        scores = vectors @ rows[q]
+        best = [i for i in np.lexsort((ids, -scores)) if ids[i] != q][:20]
+        expected |= {(int(q), rank + 1, int(ids[i]), int(scores[i])) for rank, i in enumerate(best)}
+    assert {tuple(r) for r in jobs.nearest_embeddings(spark, small_dir).collect()} == expected
+
+
 def test_top_k_of_few_or_no_rows(spark):
     table = spark.createDataFrame([(0, [1.0]), (1, [2.0]), (2, [2.0])], "vec_id long, vector array<double>")
     assert [tuple(r) for r in top_k.top_k(table, table.filter("vec_id = 0")).orderBy("rank").collect()] == [(0, 1, 1, 2.0), (0, 2, 2, 2.0)]
@@ -53,7 +80,7 @@ def test_urls_are_judged_by_the_entries_of_their_day(spark):
     captures = spark.createDataFrame(rows, "page_id long, url string, fetched_at timestamp, entry string")
     found = {r.page_id: r for r in url_filter.judge(captures, events).collect()}
     assert [found[i].blocked for i in range(len(pages))] == [blocked for *_, blocked in pages]
-    assert found[6].entries == ["ok.example/x/y"] and found[6].categories == ["adult"]
+    assert found[7].entries == ["ok.example/x/y"] and found[7].categories == ["adult"]
     assert url_filter.judge(captures.limit(0), events).count() == 0
     assert url_filter.judge(captures, events.limit(0)).filter("blocked").count() == 0
 
@@ -94,3 +121,36 @@ def test_standard_license_wording_is_told_apart(spark):
         found[r.doc_id].add(r.license)
     assert len(full) == 7
     assert found == {i: names for i, (_, names) in enumerate(cases)}
+
+
+def test_retrieved_licenses_equal_a_full_comparison(spark):
+    """Every template against every place of texts that hold altered copies of it, an invented mixture of real wording."""
+    rng = np.random.default_rng(8)
+    templates = [r for r in license_scan.notices(spark).collect() if len(r.text) < 2000]
+    texts = []
+    for i in range(150):
+        words = [f"w{n}" for n in rng.integers(0, 400, rng.integers(0, 300))]
+        copy = templates[i % len(templates)].text.split()
+        for _ in range(i // len(templates)):
+            copy[rng.integers(len(copy))] = "altered"
+        at = rng.integers(len(words) + 1)
+        texts.append(" ".join(words[:at] + copy + words[at:]))
+
+    def words_of(text):
+        return re.sub(r"[\W_]+", " ", text.lower()).split()
+
+    def shingles(words):
+        return {tuple(words[i : i + 3]) for i in range(len(words) - 2)}
+
+    expected = set()
+    for i, text in enumerate(texts):
+        words = words_of(text)
+        for r in templates:
+            own = shingles(words_of(r.text))
+            told = r.telling is None or f" {' '.join(words_of(r.telling))} " in f" {' '.join(words)} "
+            if told and len(own & shingles(words)) >= license_scan.CONTAINED * len(own):
+                expected.add((i, r.license))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    table = license_scan.notices(spark).filter("length(text) < 2000")
+    assert len(expected) > 60
+    assert {(r.doc_id, r.license) for r in license_scan.scan(docs, table).collect()} == expected
