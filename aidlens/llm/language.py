@@ -5,8 +5,8 @@ of a byte is that of its longest known context, plus an escape for every longer
 method C). The statistics are frozen after training, so each four-byte window has one exact code length per language, and
 a text's language is the one that codes it in the fewest bits.
 
-Every labelled language and every window counts. A model that is small enough is broadcast; a larger one stays a table, and
-the texts' windows are joined with it.
+Every labelled language and every window counts. A model that is small enough is broadcast whole. A larger one stays a table
+and is broadcast in parts: every part adds its share of the texts' code lengths.
 """
 
 from __future__ import annotations
@@ -19,9 +19,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aidlens.llm.batches import map_batches
+from aidlens.session import cut_lineage
 
 ORDER = 3
-# A model of up to this many code lengths (windows times languages, 4 bytes each) is broadcast.
+# A model of up to this many code lengths (windows times languages, 4 bytes each) is broadcast, and so is a part of a larger one.
 MOST_BROADCAST = 1 << 22
 UNKNOWN = "und"
 _BLOCK_BYTES = 1 << 20
@@ -142,10 +143,10 @@ class ContextTrees:
 
 
 class CodeTable:
-    """The same code lengths as a table, for models too large to broadcast.
+    """The same code lengths as a table, for models too large to broadcast at once.
 
     A window's code length is 8 bits, plus the escapes of its contexts, plus what each known suffix of it saves against
-    escaping from there. So a text's code length is a sum of ``bits`` over its suffixes and contexts.
+    escaping from there. So a text's code length is a sum of ``bits`` over its suffixes and contexts, in any order.
     """
 
     def __init__(self, counts: DataFrame):
@@ -157,35 +158,59 @@ class CodeTable:
         shorter = known.select("lang", (F.col("k") + 1).alias("k"), F.col("code").alias("suffix"), F.col("own").alias("rest"))
         suffix = F.expr("code & (shiftleft(1L, 8 * (k - 1)) - 1)")
         saved = known.withColumn("suffix", suffix).join(shorter, ["lang", "k", "suffix"], "left").select(
-            "lang", "k", "code", (F.col("own") - F.col("escape") - F.coalesce("rest", F.lit(8.0))).alias("bits"))
-        escapes = known.select("lang", (-F.col("k")).alias("k"), F.shiftright("code", 8).alias("code"), F.col("escape").alias("bits"))
-        self.bits = saved.unionByName(escapes.dropDuplicates(["lang", "k", "code"])).checkpoint()
+            "lang", _key(F.col("k"), F.col("code")).alias("key"), (F.col("own") - F.col("escape") - F.coalesce("rest", F.lit(8.0))).alias("bits"))
+        escapes = known.select("lang", _key(F.col("k") + ORDER + 1, F.shiftright("code", 8)).alias("key"), F.col("escape").alias("bits"))
+        self.bits = cut_lineage(saved.unionByName(escapes.dropDuplicates(["lang", "key"])))
+        self.languages = sorted(row.lang for row in self.bits.select("lang").distinct().collect())
 
     def identify(self, docs: DataFrame, text_col: str) -> DataFrame:
-        rows = docs.withColumn("_row", F.monotonically_increasing_id()).checkpoint()  # the numbers must stay the same
-        parts = map_batches(rows.select("_row", F.col(text_col).alias("text")), _suffixes, "_row long, k int, code long, n long")
-        sums = parts.join(self.bits, ["k", "code"]).groupBy("_row", "lang").agg(F.sum(F.col("n") * F.col("bits")).alias("bits"))
-        best = sums.groupBy("_row").agg(F.min(F.struct("bits", "lang")).alias("best"), F.collect_list("bits").alias("all"))
-        found = best.select("_row", F.col("best.lang").alias("_lang"), F.expr(
-            "1 / aggregate(all, 0D, (sum, x) -> sum + pow(2D, greatest(best.bits - x, -1000D)))").alias("_score"))
+        """Add up the code lengths part by part; texts are read once for each part and never shuffled to the model."""
+        rows = cut_lineage(docs.withColumn("_row", F.monotonically_increasing_id()))  # the numbers must stay the same
+        texts, languages = rows.select("_row", F.col(text_col).alias("text")), self.languages
+        parts = -(-self.bits.count() // MOST_BROADCAST)
+        sums = None
+        for part in range(parts):
+            of_part = self.bits.filter(F.pmod(F.xxhash64("key"), F.lit(parts)) == part).orderBy("key").toArrow()
+            shared = docs.sparkSession.sparkContext.broadcast((
+                of_part["key"].to_numpy(), np.searchsorted(languages, of_part["lang"].to_pylist()), of_part["bits"].to_numpy().astype(np.float32)))
+
+            def add(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+                keys, langs, bits = shared.value
+                for batch in batches:
+                    found = [(row, _code_lengths(text, keys, langs, bits, len(languages)).tolist())
+                             for row, text in zip(batch.column("_row").to_pylist(), batch.column("text").to_pylist()) if _has_letters(text)]
+                    yield pa.RecordBatch.from_arrays([pa.array([row for row, _ in found], pa.int64()),
+                                                      pa.array([x for _, x in found], pa.list_(pa.float64()))], ["_row", "bits"])
+
+            added = cut_lineage(map_batches(texts, add, "_row long, bits array<double>"))
+            shared.unpersist()  # before the next part takes its place
+            sums = added if sums is None else sums.unionByName(added)
+        total = sums.groupBy("_row").agg(F.array(*(
+            F.struct(F.sum(F.col("bits")[i]).alias("bits"), F.lit(lang).alias("lang")) for i, lang in enumerate(languages))).alias("all"))
+        found = total.select("_row", "all", F.array_min("all").alias("best")).select("_row", F.col("best.lang").alias("_lang"), F.expr(
+            "1 / aggregate(all, 0D, (sum, x) -> sum + pow(2D, greatest(best.bits - x.bits, -1000D)))").alias("_score"))
         return rows.drop(text_col).join(found, "_row", "left").select(
             *(f"`{name}`" for name in docs.columns if name != text_col),
             F.coalesce("_lang", F.lit(UNKNOWN)).alias("lang_pred"), F.coalesce("_score", F.lit(0.0)).alias("score"))
 
 
-def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each text has each window of length k, and as -k each context of such windows."""
-    for batch in batches:
-        for row, text in zip(batch.column("_row").to_pylist(), batch.column("text").to_pylist()):
-            if not _has_letters(text):
-                continue
-            windows, times = np.unique(_windows([text])[0].astype(np.int64), return_counts=True)
-            for k in range(1, ORDER + 2):
-                for sign, codes in ((k, windows & ((1 << 8 * k) - 1)), (-k, windows >> 8 & ((1 << 8 * (k - 1)) - 1))):
-                    codes, place = np.unique(codes, return_inverse=True)
-                    n = np.bincount(place, times).astype(np.int64)
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(n), row, np.int64)), pa.array(np.full(len(n), sign, np.int32)),
-                                                      pa.array(codes), pa.array(n)], ["_row", "k", "code", "n"])
+def _key(kind, code):
+    """One number for a window of length ``kind``, or for the context of such windows if ``ORDER + 1`` is added to it."""
+    return kind * (1 << 32) + code
+
+
+def _code_lengths(text: str, keys: np.ndarray, langs: np.ndarray, bits: np.ndarray, languages: int) -> np.ndarray:
+    """What the windows and contexts among ``keys``, which are sorted, add to the text's code length in each language."""
+    total = np.zeros(languages)
+    windows, times = np.unique(_windows([text])[0].astype(np.int64), return_counts=True)
+    for k in range(1, ORDER + 2):
+        suffixes = windows & ((1 << 8 * k) - 1)
+        for codes in (_key(k, suffixes), _key(k + ORDER + 1, suffixes >> 8)):
+            start, end = np.searchsorted(keys, codes), np.searchsorted(keys, codes, "right")
+            n = end - start
+            at = np.arange(n.sum()) + np.repeat(start - np.cumsum(n) + n, n)
+            total += np.bincount(langs[at], np.repeat(times, n) * bits[at], languages)
+    return total
 
 
 def train(labelled: DataFrame) -> ContextTrees | CodeTable:

@@ -54,8 +54,10 @@ def test_large_language_models_give_the_same_result(spark, small_dir, monkeypatc
     docs = jobs.documents(spark, small_dir).select("doc_id", "lang", "text")
     asked = docs.drop("lang").union(odd_table(spark).select("doc_id", "text"))
     small = language.identify(asked, language.train(docs.filter("doc_id % 2 = 0")))
-    monkeypatch.setattr(language, "MOST_BROADCAST", 0)
-    large = language.identify(asked, language.train(docs.filter("doc_id % 2 = 0")))
+    monkeypatch.setattr(language, "MOST_BROADCAST", 10_000)
+    table = language.train(docs.filter("doc_id % 2 = 0"))
+    assert table.bits.count() > 2 * language.MOST_BROADCAST  # so it is broadcast in several parts
+    large = language.identify(asked, table)
     assert large.columns == small.columns
     pairs = list(zip(*(sorted(table.collect()) for table in (small, large)), strict=True))
     assert all((a.doc_id, a.lang_pred) == (b.doc_id, b.lang_pred) and abs(a.score - b.score) < 0.01 for a, b in pairs)
