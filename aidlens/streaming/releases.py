@@ -79,7 +79,9 @@ def run_commitment_totals(spark: SparkSession, releases_dir: str, work_dir: str,
 
 
 def current_totals(spark: SparkSession, totals_dir: str) -> DataFrame:
-    """Per recipient-year, the totals of the latest batch that changed it."""
+    """Per recipient-year, the totals of the latest batch that changed it; no rows before the first release."""
+    if not _child_dirs(spark, totals_dir, _BATCH + "="):
+        return spark.createDataFrame([], "recipient string, year int, n_records long, chinaaid double")
     log = spark.read.parquet(totals_dir)
     latest = log.groupBy("recipient", "year").agg(
         F.max_by(F.struct("n_records", "chinaaid"), F.col(_BATCH)).alias("_r")

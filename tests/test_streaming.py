@@ -93,3 +93,15 @@ def test_upsert_rewrites_only_touched_buckets(spark):
     assert len(written) == 1
     with pytest.raises(ValueError):
         merge_records(spark, spark.createDataFrame(first, SCHEMA), f"{base}/work/records", buckets=8)
+
+
+def test_a_folder_without_releases_gives_no_rows(spark):
+    base = pathlib.Path(tempfile.mkdtemp(prefix="aidlens-stream-"))
+    (base / "releases").mkdir()
+    totals = run_commitment_totals(spark, f"{base}/releases", f"{base}/totals")
+    assert totals.count() == 0
+    assert run_record_upsert(spark, f"{base}/releases", f"{base}/records").count() == 0
+    _write(spark, RELEASE_A, f"{base}/releases/a")
+    later = run_commitment_totals(spark, f"{base}/releases", f"{base}/totals")
+    assert _rows(later) == [("Nambarúa", None, 1, 1.0), ("Tesoku", 2015, 2, 2.0)]
+    assert later.schema.simpleString() == totals.schema.simpleString()
