@@ -118,20 +118,24 @@ def _retrieve(texts: DataFrame, parts: DataFrame) -> DataFrame:
     return whole.filter(F.col("n") == F.size("band")).select("doc_id", "template", "step", "window").distinct()
 
 
-def _declared(docs: DataFrame) -> DataFrame:
-    """The licences that SPDX lines name, without "only" and "or later"."""
+def _declared(docs: DataFrame, templates: DataFrame) -> DataFrame:
+    """The licences that SPDX lines name, without "only" and "or later", and written as the templates write them."""
     lines = docs.filter(F.contains("text", F.lit("SPDX-License-Identifier:")))
     lines = lines.select("doc_id", F.explode(F.regexp_extract_all("text", F.lit(_SPDX_LINE), F.lit(1))).alias("line"))
     names = F.split(F.regexp_replace("line", r"\s+WITH\s+[^\s)]+|[()]", ""), r"\s+(?:AND|OR)\s+")
     names = lines.select("doc_id", F.explode(names).alias("name"))
-    return names.select("doc_id", F.regexp_replace("name", r"(-only|-or-later|\+)$", "").alias("license"), F.lit(1.0).alias("contained"))
+    names = names.select("doc_id", F.regexp_replace("name", r"(?i)(-only|-or-later|\+)$", "").alias("name"))
+    known = F.broadcast(templates.select("license", F.lower("license").alias("lower")).dropDuplicates(["lower"]))
+    return names.join(known, F.lower("name") == F.col("lower"), "left").select(
+        "doc_id", F.coalesce("license", "name").alias("license"), F.lit(1.0).alias("contained"))
 
 
 def scan(docs: DataFrame, templates: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document and licence found in it: doc_id, license, contained (the share of shingles found).
 
     ``templates`` (license, text, telling) is a hand-kept list, small enough to broadcast, with any number of rows per
-    licence. Templates and texts with fewer than three words match nothing. SPDX lines count whatever licence they name.
+    licence. Templates and texts with fewer than three words match nothing. SPDX lines count whatever licence they name, and
+    case makes no difference between names.
     Rows that repeat an id count as one document.
     """
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
@@ -153,5 +157,6 @@ def scan(docs: DataFrame, templates: DataFrame, id_col: str = "doc_id", text_col
     asked = asked.select("doc_id", "asked.*").join(F.broadcast(parts), "template")
     asked = asked.filter(F.col("telling").isNull() | F.contains(_phrase(F.col("words")), F.col("telling")))
     shares = asked.select("doc_id", "license", (F.size(F.array_intersect("shingles", _shingles(F.col("words")))) / F.size("shingles")).alias("contained"))
-    rows = shares.filter(F.col("contained") >= CONTAINED).unionByName(_declared(docs))
-    return rows.groupBy("doc_id", "license").agg(F.max("contained").alias("contained"))
+    rows = shares.filter(F.col("contained") >= CONTAINED).unionByName(_declared(docs, templates))
+    found = rows.groupBy("doc_id", F.lower("license").alias("lower")).agg(F.max("license").alias("license"), F.max("contained").alias("contained"))
+    return found.drop("lower")

@@ -113,6 +113,7 @@ def test_standard_license_wording_is_told_apart(spark):
              (gnu.format("Lesser ", 3), {"LGPL-3.0"}), (bsd.format(""), {"BSD", "BSD-2-Clause"}),
              (bsd.format("3. Neither the name of the copyright holder nor"), {"BSD", "BSD-3-Clause"}),
              ("/* SPDX-License-Identifier: MIT */", {"MIT"}),
+             ("# SPDX-License-Identifier: mit\n# SPDX-License-Identifier: MIT\n# SPDX-License-Identifier: apache-2.0", {"MIT", "Apache-2.0"}),
              ("# SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) OR BSD-2-Clause\nimport os", {"GPL-2.0", "BSD-2-Clause"}),
              *((text[len(text) // 20:], {name}) for name, text in full.items())]
     docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(cases)], "doc_id long, text string")
