@@ -26,15 +26,14 @@ _FOUND = "query_id long, vec_id long, score double"
 class BallTree:
     """Vectors halved along the direction of their farthest one until at most ``LEAF_ROWS`` are left.
 
-    Node 0 is the root. ``children`` holds the numbers of both halves of a node, and ``leaves`` the rows of the others.
+    Node 0 is the root. ``children`` holds the numbers of both halves of each node, or zeros for the nodes in ``leaves``.
     """
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         self.ids, self.vectors = ids, vectors
-        self.children: dict[int, tuple[int, int]] = {}
         self.leaves: dict[int, np.ndarray] = {}
         balls: list[tuple[np.ndarray, float]] = []
-        nodes = [np.arange(len(ids))]
+        nodes, children = [np.arange(len(ids))], []
         for node, rows in enumerate(nodes):  # grows as nodes are split
             centre = vectors[rows].mean(axis=0)
             away = vectors[rows] - centre
@@ -42,17 +41,18 @@ class BallTree:
             balls.append((centre, float(np.sqrt(distances.max()))))
             if len(rows) <= LEAF_ROWS:
                 self.leaves[node] = rows
+                children.append((0, 0))
                 continue
             order = np.argsort(away @ away[distances.argmax()], kind="stable")
-            self.children[node] = len(nodes), len(nodes) + 1
+            children.append((len(nodes), len(nodes) + 1))
             nodes += np.array_split(rows[order], 2)
         self.centres, self.radii = np.array([c for c, _ in balls]), np.array([r for _, r in balls])
-        self.bounds_taken = 0
+        self.children, self.bounds_taken = np.array(children), 0
 
-    def _bounds(self, nodes: list[int], queries: np.ndarray) -> np.ndarray:
-        """The highest score that each query can have in each node's ball."""
-        self.bounds_taken += len(nodes) * len(queries)
-        bounds = queries @ self.centres[nodes].T + np.linalg.norm(queries, axis=1)[:, None] * self.radii[nodes]
+    def _bounds(self, nodes: np.ndarray, queries: np.ndarray) -> np.ndarray:
+        """The highest score that each query can have in the balls of its row of ``nodes``."""
+        self.bounds_taken += nodes.size
+        bounds = np.einsum("qd,qnd->qn", queries, self.centres[nodes]) + np.linalg.norm(queries, axis=1)[:, None] * self.radii[nodes]
         return bounds + 1e-9 * (1 + np.abs(bounds))  # rounding must not rule a ball out
 
     def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int, floor: np.ndarray) -> Iterator[tuple]:
@@ -60,7 +60,7 @@ class BallTree:
         best_scores = np.full((len(queries), k), -np.inf)
         best_ids = np.full((len(queries), k), np.iinfo(np.int64).max)
         waiting = np.full((len(queries), len(self.radii)), -np.inf)  # bounds of the balls that a query can open next
-        waiting[:, [0]] = self._bounds([0], queries)
+        waiting[:, [0]] = self._bounds(np.zeros((len(queries), 1), int), queries)
         active = np.arange(len(queries))
         while True:
             nodes = waiting[active].argmax(axis=1)
@@ -69,18 +69,21 @@ class BallTree:
             active, nodes = active[going], nodes[going]
             if not len(active):
                 break
+            inner = self.children[nodes, 0] > 0
+            if inner.any():  # the others wait, so that more queries share a leaf
+                who, halves = active[inner], self.children[nodes[inner]]
+                waiting[who, nodes[inner]] = -np.inf
+                waiting[who[:, None], halves] = self._bounds(halves, queries[who])
+                continue
             waiting[active, nodes] = -np.inf
             order = np.argsort(nodes, kind="stable")
             for at in np.split(order, np.flatnonzero(np.diff(nodes[order])) + 1):
-                who, node = active[at], int(nodes[at[0]])
-                if node in self.children:
-                    halves = list(self.children[node])
-                    waiting[np.ix_(who, halves)] = self._bounds(halves, queries[who])
-                    continue
-                rows = self.leaves[node]
+                who, rows = active[at], self.leaves[int(nodes[at[0]])]
                 scores = queries[who] @ self.vectors[rows].T
+                scores[self.ids[rows] == query_ids[who, None]] = -np.inf
+                better = scores.max(axis=1) >= np.maximum(best_scores[who, -1], floor[who])
+                who, scores = who[better], scores[better]
                 ids = np.broadcast_to(self.ids[rows], scores.shape)
-                scores = np.where(ids == query_ids[who, None], -np.inf, scores)
                 scores = np.hstack([best_scores[who], scores])
                 ids = np.hstack([best_ids[who], ids])
                 top = np.lexsort((ids, -scores), axis=1)[:, :k]
