@@ -9,7 +9,8 @@ kind's test are dropped without another try:
 * phone ``\+[0-9][\x20().0-9-]+[0-9]`` with 9 to 15 digits
 
 For disguises, transducers rewrite a copy of the text: look-alike letters and digits become ASCII, three or more spelled
-digits in a row become digits, and bracketed or spoken signs, as in "name (at) host dot tld", become plain ones. Each rewrite
+digits in a row become digits, and bracketed or spoken signs, as in "name (at) host dot tld" or "name<@>host(.)tld", become
+plain ones. Each rewrite
 records its place, so a match in the copy maps back to the exact source characters. A disguised match is added where no base
 match lies; a disguised e-mail address also takes the place of base matches that are parts of it.
 
@@ -86,14 +87,15 @@ _LOOK_ALIKES = dict(zip("АВЕЅІЈКМНОРСТУХасеіјорѕухΑΒ
 _DIGIT_WORDS = dict(zip("zero one two three four five six seven eight nine".split(), "0123456789")) | {"oh": "0"}
 _DIGIT_WORD = "|".join(_DIGIT_WORDS)
 _SPELLED = re.compile(rf"(?i)\b(?:{_DIGIT_WORD})(?:[ -](?:{_DIGIT_WORD})){{2,}}\b")
-_SIGN = re.compile(r"(?i) ?(?:\((at|dot)\)|\[(at|dot)\]|\{(at|dot)\}) ?")
-_BRACKETED = r" ?(?:\((?:at|dot)\)|\[(?:at|dot)\]|\{(?:at|dot)\}) ?"
+_MARK = r"at|dot|@|\."
+_SIGN = re.compile(rf"(?i) ?(?:\(({_MARK})\)|\[({_MARK})\]|\{{({_MARK})\}}|<({_MARK})>) ?")
+_BRACKETED = rf" ?(?:\((?:{_MARK})\)|\[(?:{_MARK})\]|\{{(?:{_MARK})\}}|<(?:{_MARK})>) ?"
 _ANY_SIGN = re.compile(rf"(?i)[@.]| (?:at|dot) |{_BRACKETED}")
 _CHAIN = re.compile(rf"(?i)[A-Za-z0-9_%+-]++(?:(?:{_ANY_SIGN.pattern[4:]})[A-Za-z0-9_%+-]++)++")
 # An address that a plain country or short domain ending completes: a "dot" behind it is a word.
 _ENDED = re.compile(r"@[A-Za-z0-9.-]+\.[A-Za-z]{2,3}\Z")
 # A disguise needs one of these: a character beyond Latin, a bracketed sign, a spoken dot or a digit word.
-_HINT = re.compile(rf"(?i)[^\x00-ɏ‐-‧]|[(\[{{](?:at|dot)[)\]}}]| dot |\b(?:{_DIGIT_WORD})[ -](?:{_DIGIT_WORD})\b")
+_HINT = re.compile(rf"(?i)[^\x00-ɏ‐-‧]|[(\[{{<](?:{_MARK})[)\]}}>]| dot |\b(?:{_DIGIT_WORD})[ -](?:{_DIGIT_WORD})\b")
 
 
 def _ascii(char: str) -> str:
@@ -105,6 +107,10 @@ def _ascii(char: str) -> str:
     return plain if len(plain) == 1 and plain < "\x7f" else char
 
 
+def _is_dot(sign: str) -> bool:
+    return "dot" in sign or "." in sign
+
+
 def _spoken_signs(text: str) -> Iterator[tuple[int, int, str]]:
     """The spoken signs in chains of words and signs, with the plain ones for them.
 
@@ -112,7 +118,7 @@ def _spoken_signs(text: str) -> Iterator[tuple[int, int, str]]:
     """
     for chain in _CHAIN.finditer(text):
         signs = [(m.start(), m.end(), m[0].lower()) for m in _ANY_SIGN.finditer(text, *chain.span())]
-        if not any("dot" in sign for *_, sign in signs):
+        if not any(sign != "." and _is_dot(sign) for *_, sign in signs):
             continue
         later = False  # whether the next at has a host
         for i in range(len(signs) - 1, -1, -1):
@@ -121,8 +127,8 @@ def _spoken_signs(text: str) -> Iterator[tuple[int, int, str]]:
                 continue
             if sign == " dot ":
                 yield start, end, "."
-            elif "at" in sign or sign == "@":
-                host = i + 1 < len(signs) and ("dot" in signs[i + 1][2] or signs[i + 1][2] == ".")
+            elif not _is_dot(sign):
+                host = i + 1 < len(signs) and _is_dot(signs[i + 1][2])
                 if sign == " at " and host and not later:
                     yield start, end, "@"
                 later = host
@@ -157,7 +163,7 @@ def disguised_spans(text: str) -> dict[str, list[Span]]:
         return {}
     rewrites = [(m.start(), m.end(), new) for m in re.finditer("[^\x00-ɏ‐-‧]", text) if (new := _ascii(m[0])) != m[0]]
     plain = Rewritten(text, rewrites)  # one character for one: offsets stay
-    second = [(m.start(), m.end(), "@" if (m[1] or m[2] or m[3]).lower() == "at" else ".") for m in _SIGN.finditer(plain.text)]
+    second = [(m.start(), m.end(), "." if _is_dot(m[0].lower()) else "@") for m in _SIGN.finditer(plain.text)]
     second += _spoken_signs(plain.text)
     for m in _SPELLED.finditer(plain.text):
         words = list(re.finditer("[A-Za-z]+", m[0]))

@@ -59,6 +59,9 @@ def test_signs_are_disguised_independently():
                  "jane dot doe@example.com", "jane [dot] doe at example.com", "jane@mail.example dot com", "jane.doe at mail.example {dot} com"):
         plain = {("email", m[0]) for m in re.finditer(PLAIN["email"], text)}
         assert found(f"Write to: {text}, please") == {("email", text)} | plain, text
+    for text in ("jane(@)example(.)com", "jane <at> example <dot> com", "jane[@]mail.example{.}com", "jane at example(.)com", "jane@example<.>com"):
+        assert found(f"Mail {text}, please") == {("email", text)}
+    assert found("f(.) and g<.> at noon (.) <@> (@)") == set()
     assert found("reach me at jane.doe (at) example dot com") == {("email", "jane.doe (at) example dot com")}
     assert found("host 192 dot 168.0 (dot) 1!") == {("ip", "192 dot 168.0 (dot) 1")}
     assert found("Read more at www.example.com, or at noon connect the dot at home") == set()
