@@ -85,12 +85,11 @@ def _china_sums(inputs: StudyInputs, codes: DataFrame, group: Column, sums: dict
     return cut_lineage(_by_country(per_name, "recipient", codes))
 
 
-def two_donor_panel_of(inputs: StudyInputs) -> DataFrame:
-    """A row for every African country and year of the study, with both donors' amounts in USD millions and the controls.
+def donor_panel_of(inputs: StudyInputs, codes: DataFrame) -> DataFrame:
+    """A row for every African country and year of the study, with both donors' amounts in USD millions.
 
-    Copies of a record or flow count once. Amounts are 0 where a donor gave nothing; controls without a value are null.
+    Copies of a record or flow count once. Amounts are 0 where a donor gave nothing.
     """
-    codes = cut_lineage(codes_of(inputs))
     amount = F.col("amount")
     china_sums = {"china_total": amount, "china_oda": F.when(F.col("flow_class") == study.CHINA_ODA_CLASS, amount),
                   "china_grants": F.when(F.col("flow_type") == study.CHINA_GRANT_TYPE, amount)}
@@ -101,21 +100,49 @@ def two_donor_panel_of(inputs: StudyInputs) -> DataFrame:
     us = clean_us_flows(flows).where(_in_years("year")).groupBy("recipient", "year").agg(
         *[F.sum(F.when(F.col("ustype") == kind, F.col("usaid"))).alias(name) for name, kind in us_sums.items()])
 
+    def totals(rows: DataFrame, names: dict) -> DataFrame:
+        return rows.groupBy("country_code", "year").agg(*[F.sum(name).alias(name) for name in names])
+
+    panel = with_years(african_countries(china)).join(totals(china, china_sums), ["country_code", "year"], "left").join(
+        totals(_by_country(us, "recipient", codes), us_sums), ["country_code", "year"], "left")
+    return panel.select("country_code", "year", *[C.coalesce_zero(c).alias(c) for c in [*china_sums, *us_sums]])
+
+
+def with_years(countries: DataFrame) -> DataFrame:
+    """Each row once for every year of the panel."""
+    return countries.withColumn("year", F.explode(F.sequence(*map(F.lit, PANEL_YEARS))))
+
+
+def two_donor_panel_of(inputs: StudyInputs) -> DataFrame:
+    """:func:`donor_panel_of` with the eight controls, which are null for years without a value."""
+    codes = cut_lineage(codes_of(inputs))
     values = inputs.governance.select("country_territory", "year", "indicator", "value").unionByName(
         inputs.development.select("country_territory", "year", "indicator", "value")).unionByName(
         inputs.freedom.select("country_territory", "year", F.lit("freedom").alias("indicator"), F.col("freedom").alias("value")))
     controls = _by_country(values.where(_in_years("year") & F.col("value").isNotNull()), "country_territory", codes).groupBy(
         "country_code", "year").agg(*[F.avg(F.when(F.col("indicator") == c, F.col("value"))).alias(c) for c in study.CONTROLS])
-
-    def totals(rows: DataFrame, names: dict) -> DataFrame:
-        return rows.groupBy("country_code", "year").agg(*[F.sum(name).alias(name) for name in names])
-
-    grid = african_countries(china).withColumn("year", F.explode(F.sequence(*map(F.lit, PANEL_YEARS))))
-    panel = grid.join(totals(china, china_sums), ["country_code", "year"], "left").join(
-        totals(_by_country(us, "recipient", codes), us_sums), ["country_code", "year"], "left").join(
-        controls, ["country_code", "year"], "left")
-    amounts = [*china_sums, *us_sums]
-    return panel.select("country_code", "year", *[C.coalesce_zero(c).alias(c) for c in amounts], *study.CONTROLS)
+    return donor_panel_of(inputs, codes).join(controls, ["country_code", "year"], "left")
+
+
+def african_records(inputs: StudyInputs, codes: DataFrame) -> DataFrame:
+    """The project records of all African countries with their country code and trimmed ``name``, each record once."""
+    records = cut_lineage(_by_country(_china_records(inputs).withColumn("name", C.trimmed("recipient")), "recipient", codes))
+    places = records.groupBy("country_code").agg(F.count("*").alias("n"), F.count_if("african").alias("n_african"))
+    return records.join(african_countries(places), "country_code", "left_semi")
+
+
+def sector_amounts_of(inputs: StudyInputs, codes: DataFrame, records: DataFrame) -> DataFrame:
+    """Both donors' amounts for every country of ``records``, broad sector group and year of the panel, 0 where there are none."""
+    keys = ["country_code", "sector_group", "year"]
+    china = records.where(_in_years("year")).groupBy("country_code", C.sector_group("sector_code").alias("sector_group"), "year").agg(
+        F.sum("amount").alias("china"))
+    us = inputs.us_sectors.where(_in_years("year")).groupBy(
+        "recipient", C.sector_group("ussccode").alias("sector_group"), "year").agg(F.sum("usscaid").alias("us"))
+    us = _by_country(us, "recipient", codes).groupBy(*keys).agg(F.sum("us").alias("us"))
+    groups = F.explode(F.array(*map(F.lit, sorted(study.SECTOR_GROUPS))))
+    grid = with_years(records.select("country_code").distinct().withColumn("sector_group", groups))
+    return grid.join(china, keys, "left").join(us, keys, "left").select(
+        *keys, C.coalesce_zero("china").alias("china"), C.coalesce_zero("us").alias("us"))
 
 
 def sector_overlap_of(inputs: StudyInputs) -> DataFrame:

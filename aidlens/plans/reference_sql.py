@@ -266,3 +266,52 @@ RAW_INPUT_VALIDATION_SQL = " UNION ALL ".join(
         "FROM freedom_scores"
     ]
 )
+
+COMMITMENT_COMPLETENESS_SQL = """
+WITH r AS (
+  SELECT record_id, any_value(commitment_year) AS y, min(year(recorded_at)) AS seen,
+         any_value(adjusted_amount_constant_usd_2021) / 1000000.0 AS a
+  FROM china_projects
+  WHERE trim(recipient_region) = 'Africa' AND commitment_year IS NOT NULL AND adjusted_amount_constant_usd_2021 IS NOT NULL
+  GROUP BY record_id),
+span AS (SELECT min(seen) AS f, max(seen) AS l, min(y) AS start FROM r),
+delays AS (SELECT unnest(range(0, l - start)) AS d FROM span),
+growth AS (
+  SELECT d, CASE WHEN sum(a) FILTER (seen <= y + d) <> 0
+                 THEN coalesce(sum(a) FILTER (seen <= y + d + 1), 0) / sum(a) FILTER (seen <= y + d) ELSE 1 END AS g
+  FROM delays, r, span WHERE y + d >= f AND y + d < l GROUP BY d),
+years AS (SELECT y, count(*) AS n, sum(a) AS reported FROM r GROUP BY y),
+expected AS (
+  SELECT y, n, reported,
+         reported * coalesce((SELECT product(g) FROM growth, span WHERE d >= l - years.y), 1) AS expected
+  FROM years)
+SELECT y AS year, n AS n_records, reported, expected,
+       CASE WHEN expected <> 0 THEN 100 * reported / expected END AS completeness
+FROM expected"""
+
+_AFRICAN_RECORDS_CTE = """
+pairs AS (
+  SELECT lower(trim(recipient)) AS name, trim(recipient_iso3) AS code FROM china_projects
+  UNION SELECT lower(trim(country_territory)), trim(code) FROM governance_wide
+  UNION SELECT lower(trim(country_name)), trim(country_code) FROM wdi_wide),
+codes AS (SELECT name, min(code) AS country_code FROM pairs WHERE code <> '' GROUP BY name HAVING count(*) = 1),
+coded AS (
+  SELECT DISTINCT ON (record_id) record_id, country_code, commitment_year AS year, trim(flow_type_simplified) AS kind,
+         lower(trim(recipient_region)) = 'africa' AS african, sector_code, adjusted_amount_constant_usd_2021 / 1000000.0 AS a
+  FROM china_projects JOIN codes ON lower(trim(recipient)) = name),
+records AS (
+  SELECT * FROM coded WHERE country_code IN (
+    SELECT country_code FROM coded GROUP BY country_code HAVING 2 * count(*) FILTER (african) > count(*)))"""
+
+UNREPORTED_AMOUNTS_SQL = f"""
+WITH {_AFRICAN_RECORDS_CTE},
+grouped AS (SELECT *, coalesce({_SECTOR_CASE.format(c='sector_code')}, '') AS g FROM records),
+near AS (SELECT country_code, g, kind, median(a) AS m FROM grouped GROUP BY ALL HAVING count(a) >= 10),
+wide AS (SELECT g, kind, median(a) AS m FROM grouped GROUP BY ALL HAVING count(a) >= 10),
+wider AS (SELECT kind, median(a) AS m FROM grouped GROUP BY ALL HAVING count(a) >= 10),
+valued AS (
+  SELECT x.*, coalesce(near.m, wide.m, wider.m, (SELECT median(a) FROM grouped)) AS m
+  FROM grouped x LEFT JOIN near USING (country_code, g, kind) LEFT JOIN wide USING (g, kind) LEFT JOIN wider USING (kind))
+SELECT country_code, year, count(*) AS n_records, count(*) - count(a) AS n_missing, coalesce(sum(a), 0) AS reported,
+       CASE WHEN count(a) = count(*) THEN 0 ELSE sum(m) FILTER (a IS NULL) END AS estimated
+FROM valued GROUP BY country_code, year"""
