@@ -79,3 +79,11 @@ def test_trend_tables_have_eighty_fitted_rows_per_series(spark, odd_dir, job):
     expected = set(multi[multi >= 2].index)
     assert set(fitted.series.unique()) == expected
     assert (fitted.groupby("series").size() == 80).all()
+
+
+def test_spread_targets_are_neither_sorted_nor_gathered(spark):
+    # A task would hold 80 times its share of the points otherwise.
+    points = spark.range(60).selectExpr("CAST(id % 5 AS STRING) AS series", "CAST(id AS INT) AS x", "CAST(id * id AS DOUBLE) AS y")
+    plan = trend_table(points)._jdf.queryExecution().executedPlan().toString()
+    assert "Generate explode" in plan
+    assert "Sort" not in plan and "Window" not in plan and "Join" not in plan
