@@ -9,17 +9,18 @@ repeated as often as the counts allow. Spark then ranks the pieces of each lengt
 from __future__ import annotations
 
 import re
+import sys
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aidlens.llm.batches import map_batches
-from aidlens.llm.words import OTHER, DistinctWords, token_ids, tokenizer
+from aidlens.llm.words import OTHER, token_ids, tokenizer
 from aidlens.session import cut_lineage
 
 SEQUENCE_TOKENS = 1024
@@ -29,12 +30,15 @@ _RUN = re.compile(r"\s\s")
 
 
 def _as_bytes(ids: list[int]) -> bytes:
-    return np.array(ids, "<u4").tobytes()
+    out = array("I", ids)
+    if sys.byteorder == "big":
+        out.byteswap()
+    return out.tobytes()
 
 
 @lru_cache(maxsize=2)
-def _word_encoder(path: str):
-    """An encoder for single words from the file's vocabulary, whose ids are in merge order, for speed."""
+def _fast_encoder(path: str):
+    """An encoder for plain texts from the file's vocabulary, whose ids are in merge order."""
     import tiktoken
 
     shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -42,26 +46,15 @@ def _word_encoder(path: str):
     byte_of = {chr(b): b for b in shown} | {chr(256 + n): b for n, b in enumerate(hidden)}
     ranks = {bytes(map(byte_of.__getitem__, piece)): i for piece, i in tokenizer(path).get_vocab(with_added_tokens=False).items()}
     pattern = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-    return tiktoken.Encoding("words", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
-
-
-@lru_cache(maxsize=2)
-def _words_in_place(path: str) -> DistinctWords:
-    """Ids of words with the white space before them: a line break that the word holds, else a space.
-
-    The table lives as long as the Python worker and serves all of its tasks.
-    """
-    encode = _word_encoder(path).encode_ordinary
-    return DistinctWords(lambda word: _as_bytes(encode(word if word[:1] == "\n" else " " + word)))
+    return tiktoken.Encoding("plain", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
 
 def _encode(path: str, text: str) -> bytes:
-    """The text's ids, 4 bytes each. Words stand alone where no two white-space characters meet."""
-    if OTHER.search(text) or _RUN.search(text) or "\t" in text or "\r" in text:
+    """The text's ids, 4 bytes each. Both encoders give the same; the slower one has no trouble with long white space and
+    knows the special tokens and all characters as the file defines them."""
+    if OTHER.search(text) or _RUN.search(text):
         return _as_bytes(token_ids(path, text))
-    first, space, rest = text.replace("\n", " \n").partition(" ")
-    words = _words_in_place(path)
-    return _as_bytes(token_ids(path, first)) + (b"".join(map(words.__getitem__, rest.split(" "))) if space else b"")
+    return _as_bytes(_fast_encoder(path).encode_ordinary(text))
 
 
 def pieces_of(docs: DataFrame, tokenizer_path: str, length: int = SEQUENCE_TOKENS, id_col: str = "doc_id",

@@ -90,6 +90,16 @@ def test_fill_finds_the_fullest_set():
         assert sum(size * n for size, n in uses.items()) == max(s for s in sums if s <= capacity)
 
 
+def test_plain_texts_are_encoded_whole_with_the_tokenizers_ids(monkeypatch):
+    path, rng = jobs.tokenizer_path(jobs.BYTE_TOKENIZER), random.Random(1)
+    # Made-up texts of word parts, signs and single white-space characters.
+    parts = ["we'll", "it's", "'Str", "aße", "año", "12", "3.5", "--", "¿qué?"]
+    texts = ["".join(rng.choice(parts) + rng.choice(" \n\t\r") + rng.choice(parts[5:]) for _ in range(20)) for _ in range(200)]
+    expected = [packing._as_bytes(packing.token_ids(path, text)) for text in texts]
+    monkeypatch.setattr(packing, "token_ids", None)  # the slower encoder is not needed for these
+    assert [packing._encode(path, text) for text in texts] == expected
+
+
 def test_packing_holds_every_token_once(spark, small_dir):
     path = jobs.tokenizer_path(jobs.BYTE_TOKENIZER)
     docs = odd_table(spark).filter("ids = 'x'").select("doc_id", "text").union(jobs.documents(spark, small_dir).select(F.col("doc_id") + 1000, "text"))
