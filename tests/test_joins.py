@@ -67,3 +67,16 @@ def test_many_side_rows_of_one_base_row_spread_over_tasks(spark, monkeypatch):
         assert got.where("f IS NULL").select("recipient", "s").collect() == [("cold", None)]
         sizes = [r["count"] for r in got.groupBy(F.spark_partition_id()).count().collect()]
         assert len(sizes) > 15 and max(sizes) < 10_000
+
+
+def test_largest_side_is_joined_last(spark):
+    # Made-up rows: the first side has the most rows. Joined first, they would all pass through the second join again.
+    base = spark.createDataFrame([("a", 1, i) for i in range(5)], "recipient string, year int, b int")
+    large, small = (spark.createDataFrame([("a", 1, i) for i in range(n)], f"recipient string, year int, {c} int")
+                    for n, c in ((50, "large"), (2, "small")))
+    keys = ["recipient", "year"]
+    got = salted_fanout_join(base, [large, small], keys, null_safe=keys)
+    assert got.columns == [*keys, "b", "large", "small"] and got.count() == 5 * 50 * 2
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    outer = plan[plan.index("Join LeftOuter") :].split("\n")[0]
+    assert "_cell1" in outer and "_cell2" not in outer
