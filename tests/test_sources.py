@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import os
+import pathlib
 import tempfile
 import zipfile
 
@@ -74,6 +75,16 @@ SHEET = (
 )
 
 
+def test_text_of_repeated_rows_takes_little_disk(spark):
+    # Made-up rows that differ in one number, as those of one recipient-year do.
+    rows = spark.range(20_000).selectExpr("'A long name of a sector' AS sector", "'A recipient' AS recipient", "id % 100 AS amount")
+    path = tempfile.mkdtemp(prefix="aidlens-text-") + "/export"
+    write_text_table(rows.coalesce(1), path)
+    assert sum(file.stat().st_size for file in pathlib.Path(path).iterdir()) < 20_000 * 5
+    back = read_text_table(spark, path, rows.schema)
+    assert back.exceptAll(rows).isEmpty() and back.count() == 20_000
+
+
 def test_first_sheet_rows_with_shared_strings_gaps_and_errors():
     rows = read_sheet_rows(_workbook(SHEET, ["Country/Territory", "Total", "Nambarúa"]))
     assert rows[0] == ["Country/Territory", "Total", "Edition"]
