@@ -83,3 +83,9 @@ def test_an_earlier_result_survives_the_next_run(spark, small_dir):
     second = prepare.prepare_analysis_table(spark, small_dir)
     assert first.count() == second.count() > 0
     assert prepare.analysis_table_path(spark).rsplit("/", 2)[1] in second.inputFiles()[0]
+
+
+def test_sector_groups_are_looked_up_before_the_merge(spark, small_dir):
+    plan = sectors.sector_classified(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    merged_rows, inputs = plan.split("Join LeftOuter", 1)
+    assert "element_at" in inputs and "element_at" not in merged_rows
