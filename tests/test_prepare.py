@@ -6,6 +6,7 @@ import pytest
 
 from aidlens.plans import aggregates, checks, panels, prepare, sectors
 from aidlens.plans import reference_sql as R
+from aidlens.sources.raw import RAW_SCHEMAS
 from tests.compare import assert_matches_sql
 
 CASES = [
@@ -89,3 +90,21 @@ def test_sector_groups_are_looked_up_before_the_merge(spark, small_dir):
     plan = sectors.sector_classified(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
     merged_rows, inputs = plan.split("Join LeftOuter", 1)
     assert "element_at" in inputs and "element_at" not in merged_rows
+
+
+def test_source_files_are_parsed_once(spark, small_dir, monkeypatch):
+    parsed = spark.sparkContext.accumulator(0)
+
+    def read(spark, folder, name):
+        def parse(batches):
+            for batch in batches:
+                parsed.add(batch.num_rows)
+                yield batch
+
+        rows = spark.read.parquet(f"{folder}/{name}.parquet")
+        return rows.mapInArrow(parse, rows.schema)
+
+    monkeypatch.setattr(prepare, "read_published", read)
+    found = prepare.analysis_table_from_files(spark, small_dir).count()
+    assert found == prepare.prepare_analysis_table(spark, small_dir).count()
+    assert parsed.value == sum(spark.read.parquet(f"{small_dir}/{name}.parquet").count() for name in RAW_SCHEMAS)
